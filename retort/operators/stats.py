@@ -18,28 +18,29 @@ def unpivot(df: DataFrame, id_cols: Sequence[str], cols: Sequence[str], name: st
     return df.select(*id_cols, F.inline(pairs))
 
 
-def exact_quantiles(
+def values_at_positions(
     long_df: DataFrame,
     group_cols: Sequence[str],
     value: str,
-    probs: Sequence[float],
+    positions: Sequence,
     n_buckets: int = 64,
 ) -> DataFrame:
-    """Exact quantiles per group, linear interpolation at 0-based position (n - 1) p.
+    """Values at 0-based sorted positions per group, exactly.
 
-    Values are first collapsed to (group, value, count), so heavily repeated values
-    cost one row. Running counts are computed inside value-range buckets taken from
-    approximate group quantiles, plus bucket offsets, so no window holds a whole
-    group. Nulls are skipped. Output: group_cols, n and q0, q1, ... in probs order.
+    `positions` are functions of the group's count column `n` giving a position. Values
+    are first collapsed to (group, value, count), so heavily repeated values cost one
+    row. Running counts are computed inside value-range buckets (from approximate group
+    quantiles) plus bucket offsets, so no window holds a whole group. Nulls and NaN are
+    skipped. Output: group_cols, n, v0, v1, ... in the order of positions.
     """
     g = list(group_cols)
-    data = long_df.where(F.col(value).isNotNull())
+    data = long_df.where(F.col(value).isNotNull() & ~F.isnan(value))
     counts = data.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_c"))
     cuts = [i / n_buckets for i in range(1, n_buckets)]
     bounds = data.groupBy(*g).agg(F.percentile_approx(value, cuts, 1000).alias("_bounds"))
-    keyed = counts.join(bounds, g, "inner").withColumn(
-        "_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    ).drop("_bounds")
+    keyed = (
+        counts.join(bounds, g, "inner") if g else counts.join(F.broadcast(bounds), how="cross")
+    ).withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col(value)))).drop("_bounds")
     bucket_tot = keyed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
     wb = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     bucket_tot = bucket_tot.withColumn("_off", F.coalesce(F.sum("_bc").over(wb), F.lit(0)))
@@ -48,35 +49,49 @@ def exact_quantiles(
     ranked = keyed.withColumn("_before", F.coalesce(F.sum("_c").over(wv), F.lit(0))).join(
         bucket_tot.select(*g, "_b", "_off"), [*g, "_b"], "inner"
     )
-    ranked = ranked.withColumn("_start", F.col("_off") + F.col("_before")).withColumn(
-        "_end", F.col("_start") + F.col("_c") - 1
-    )
-    ranked = ranked.join(totals, g, "inner")
-    targets = []
+    ranked = ranked.withColumn("_start", F.col("_off") + F.col("_before")).withColumn("_end", F.col("_start") + F.col("_c") - 1)
+    ranked = ranked.join(totals, g, "inner") if g else ranked.join(F.broadcast(totals), how="cross")
+    pos_cols = [fn(F.col("n")) for fn in positions]
+    covers = [(F.col("_start") <= pc) & (F.col("_end") >= pc) for pc in pos_cols]
+    any_cover = covers[0]
+    for c in covers[1:]:
+        any_cover = any_cover | c
+    picked = ranked.where(any_cover)
+    res = picked.groupBy(*g, "n").agg(*[F.max(F.when(c, F.col(value))).alias(f"v{i}") for i, c in enumerate(covers)])
+    return res
+
+
+def exact_quantiles(
+    long_df: DataFrame,
+    group_cols: Sequence[str],
+    value: str,
+    probs: Sequence[float],
+    n_buckets: int = 64,
+) -> DataFrame:
+    """Exact quantiles per group, linear interpolation at 0-based position (n - 1) p.
+
+    Output: group_cols, n and q0, q1, ... in probs order.
+    """
+    positions = []
+    for p in probs:
+        positions.append(lambda n, p=p: F.floor((n - 1).cast("double") * F.lit(float(p))))
+        positions.append(lambda n, p=p: F.ceil((n - 1).cast("double") * F.lit(float(p))))
+    res = values_at_positions(long_df, group_cols, value, positions, n_buckets)
+    out = [F.col(c) for c in group_cols] + [F.col("n")]
     for qi, p in enumerate(probs):
         pos = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lo, hi = F.floor(pos), F.ceil(pos)
-        targets.append((qi, pos, lo, hi))
-    aggs = []
-    for qi, pos, lo, hi in targets:
-        covers_lo = (F.col("_start") <= lo) & (F.col("_end") >= lo)
-        covers_hi = (F.col("_start") <= hi) & (F.col("_end") >= hi)
-        aggs.append(F.max(F.when(covers_lo, F.col(value))).alias(f"_lo{qi}"))
-        aggs.append(F.max(F.when(covers_hi, F.col(value))).alias(f"_hi{qi}"))
-        aggs.append(F.first(pos - lo).alias(f"_fr{qi}"))
-    picked = ranked.where(
-        F.exists(
-            F.array(*[F.array(lo, hi) for _, _, lo, hi in targets]) if targets else F.array(),
-            lambda pair: F.exists(pair, lambda t: (F.col("_start") <= t) & (F.col("_end") >= t)),
-        )
-    )
-    res = picked.groupBy(*g, "n").agg(*aggs)
-    out = [F.col(c) for c in g] + [F.col("n")]
-    for qi, _, _, _ in targets:
-        out.append((F.col(f"_lo{qi}") + (F.col(f"_hi{qi}") - F.col(f"_lo{qi}")) * F.col(f"_fr{qi}")).alias(f"q{qi}"))
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"v{2 * qi}"), F.col(f"v{2 * qi + 1}")
+        out.append((lo + (hi - lo) * frac).alias(f"q{qi}"))
     return res.select(*out)
 
 
+def order_statistic(df: DataFrame, value: str, m: int) -> float | None:
+    """The m-th smallest (1-based) non-null value, exactly."""
+    row = values_at_positions(df.select(value), [], value, [lambda n: F.lit(m - 1)]).collect()
+    return row[0]["v0"] if row else None
+
+
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """n, min, exact median, max, mean, sample variance and deviation per column."""
     long_df = unpivot(df, [], cols).withColumn("value", finite_or_null("value"))
