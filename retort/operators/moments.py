@@ -125,3 +125,31 @@ def column_means(df: DataFrame, cols: Sequence[str]) -> np.ndarray:
     data = df.na.drop(subset=list(cols))
     row = data.agg(*[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
     return np.array([0.0 if row[f"m{i}"] is None else row[f"m{i}"] for i in range(len(cols))])
+
+
+def moments_frame(df: DataFrame, cols: Sequence[str], keys: Sequence[str], shift: Sequence[float] | None = None) -> DataFrame:
+    """Keyed moments as a DataFrame (keys..., i, j, v) that stays distributed.
+
+    For many keys (units, submodels) the per-key models are then fitted on executors
+    by a grouped Arrow stage instead of on the driver.
+    """
+    cols, keys = list(cols), list(keys)
+    sh = np.zeros(len(cols)) if shift is None else np.asarray(shift, dtype=np.float64)
+    data = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in cols]).na.drop(subset=cols)
+    key_fields = {f.name: f.dataType.simpleString() for f in data.schema.fields}
+    schema = ", ".join([*[f"`{k}` {key_fields[k]}" for k in keys], "i int", "j int", "v double"])
+    partial = data.mapInPandas(_batch_moments(keys, cols, sh), schema)
+    return partial.groupBy(*keys, "i", "j").agg(F.sum("v").alias("v"))
+
+
+def moments_from_pandas(pdf: pd.DataFrame, m: int, shift: np.ndarray) -> Moments:
+    mo = Moments.zero(m, shift.copy())
+    for i, j, v in zip(pdf["i"].to_numpy(), pdf["j"].to_numpy(), pdf["v"].to_numpy()):
+        if i == -1 and j == -1:
+            mo.n = v
+        elif i == -1:
+            mo.s[j] = v
+        else:
+            mo.S[i, j] = v
+            mo.S[j, i] = v
+    return mo

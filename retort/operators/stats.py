@@ -190,7 +190,7 @@ def correlations(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -
         both = a.isNotNull() & b.isNotNull()
         aggs += [
             F.count(F.when(both, 1)).alias(f"n_{i}_{j}"),
-            F.corr(F.when(both, a), F.when(both, b)).alias(f"r_{i}_{j}"),
+            F.covar_samp(F.when(both, a), F.when(both, b)).alias(f"c_{i}_{j}"),
             F.stddev_samp(F.when(both, a)).alias(f"sa_{i}_{j}"),
             F.stddev_samp(F.when(both, b)).alias(f"sb_{i}_{j}"),
         ]
@@ -199,7 +199,8 @@ def correlations(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -
     for i, j in pairs:
         n = F.col(f"n_{i}_{j}")
         ok = (n >= 2) & (F.col(f"sa_{i}_{j}") > 0) & (F.col(f"sb_{i}_{j}") > 0)
-        r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"r_{i}_{j}"))))
+        raw = F.try_divide(F.col(f"c_{i}_{j}"), F.col(f"sa_{i}_{j}") * F.col(f"sb_{i}_{j}"))
+        r = F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw)))
         if i == j:
             r = F.when(ok, F.lit(1.0))
         entries.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), n.alias("n"), r.alias("r")))
