@@ -72,29 +72,36 @@ def knn_join(
     exclude_self: bool = True,
     with_min_positive: bool = False,
     block_rows: int = BLOCK_ROWS,
+    group: str | None = None,
+    masks: Sequence[Sequence[int]] | None = None,
 ) -> DataFrame:
     """Exact k nearest train rows per query by Euclidean distance, ties to the smaller train id.
 
     Output: query_id, rank (1..k), train_id, distance [, min_positive: the query's least
-    positive distance to any train row]. A query never matches its own id when exclude_self.
+    positive distance to any train row]. A query never matches its own id when exclude_self,
+    nor a train row of its own `group` (e.g. its fold) when group is given. With `masks`
+    (one list of feature positions per model) every model's neighbours come from the same
+    pass and a model_id column is added.
     """
     q = _prepare(queries, q_id, cols)
     t = _prepare(train, t_id, cols)
+    if group is not None:
+        q = q.join(queries.select(F.col(q_id).cast("long").alias("_id"), F.col(group).alias("_g")), "_id")
+        t = t.join(train.select(F.col(t_id).cast("long").alias("_id"), F.col(group).alias("_g")), "_id")
+    else:
+        q, t = q.withColumn("_g", F.lit(0)), t.withColumn("_g", F.lit(1))
+    mask_mat = None
+    if masks is not None:
+        p_all = len(cols) if not isinstance(cols, str) else max(max(m) for m in masks) + 1
+        mask_mat = np.zeros((p_all, len(masks)))
+        for mi, m in enumerate(masks):
+            mask_mat[list(m), mi] = 1.0
     n_q, n_t = q.count(), t.count()
     bq, bt = _blocks(n_q, block_rows), _blocks(n_t, block_rows)
     qr = _replicate(q, "_id", bq, bt, "_qb", "_tb")
     tr = _replicate(t, "_id", bt, bq, "_tb", "_qb")
 
-    def cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if len(left) == 0 or len(right) == 0:
-            return pd.DataFrame({"query_id": [], "train_id": [], "distance": [], "min_positive": []})
-        a = _stack(left["_x"], 0)
-        b = _stack(right["_x"], a.shape[1])
-        qi = left["_id"].to_numpy(np.int64)
-        ti = right["_id"].to_numpy(np.int64)
-        d = _pair_distance(a, b, "euclidean")
-        if exclude_self:
-            d[qi[:, None] == ti[None, :]] = np.inf
+    def top_of(d, qi, ti, model):
         pos = np.where((d > 0) & np.isfinite(d), d, np.inf).min(axis=1)
         kk = min(k, len(ti))
         order_t = np.argsort(ti, kind="stable")
@@ -106,6 +113,7 @@ def knn_join(
         rows_q = np.repeat(qi, kk).reshape(len(qi), kk)
         return pd.DataFrame(
             {
+                "model_id": np.full(int(keep.sum()), model, dtype=np.int32),
                 "query_id": rows_q[keep],
                 "train_id": tid[keep],
                 "distance": dist[keep],
@@ -113,15 +121,43 @@ def knn_join(
             }
         )
 
-    schema = "query_id long, train_id long, distance double, min_positive double"
+    def cell(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if len(left) == 0 or len(right) == 0:
+            return pd.DataFrame({"model_id": [], "query_id": [], "train_id": [], "distance": [], "min_positive": []})
+        a = _stack(left["_x"], 0)
+        b = _stack(right["_x"], a.shape[1])
+        qi = left["_id"].to_numpy(np.int64)
+        ti = right["_id"].to_numpy(np.int64)
+        banned = np.zeros((len(qi), len(ti)), dtype=bool)
+        if exclude_self:
+            banned |= qi[:, None] == ti[None, :]
+        if group is not None:
+            banned |= left["_g"].to_numpy()[:, None] == right["_g"].to_numpy()[None, :]
+        if mask_mat is None:
+            d = _pair_distance(a, b, "euclidean")
+            d[banned] = np.inf
+            return top_of(d, qi, ti, 0)
+        outs = []
+        step = max(1, _CHUNK_CELLS // max(1, len(ti) * a.shape[1]))
+        dm = np.empty((len(qi), len(ti), mask_mat.shape[1]))
+        for s0 in range(0, len(qi), step):
+            diff = a[s0 : s0 + step, None, :] - b[None, :, :]
+            dm[s0 : s0 + step] = np.sqrt((diff * diff) @ mask_mat)
+        for mi in range(mask_mat.shape[1]):
+            d = dm[:, :, mi]
+            d[banned] = np.inf
+            outs.append(top_of(d, qi, ti, mi))
+        return pd.concat(outs, ignore_index=True)
+
+    schema = "model_id int, query_id long, train_id long, distance double, min_positive double"
     cand = qr.groupBy("_qb", "_tb").cogroup(tr.groupBy("_qb", "_tb")).applyInPandas(cell, schema)
-    w = Window.partitionBy("query_id").orderBy("distance", "train_id")
+    w = Window.partitionBy("model_id", "query_id").orderBy("distance", "train_id")
     top = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    cols_out = ["query_id", "rank", "train_id", "distance"]
+    cols_out = (["model_id"] if masks is not None else []) + ["query_id", "rank", "train_id", "distance"]
     if with_min_positive:
-        mp = cand.groupBy("query_id").agg(F.min("min_positive").alias("min_positive"))
+        mp = cand.groupBy("model_id", "query_id").agg(F.min("min_positive").alias("min_positive"))
         mp = mp.withColumn("min_positive", F.when(F.col("min_positive") < float("inf"), F.col("min_positive")))
-        return top.select(*cols_out).join(mp, "query_id", "left")
+        return top.join(mp, ["model_id", "query_id"], "left").select(*cols_out, "min_positive")
     return top.select(*cols_out)
 
 
