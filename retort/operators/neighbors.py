@@ -62,6 +62,24 @@ def _prepare(df: DataFrame, id_col: str, cols: Sequence[str] | str) -> DataFrame
     return df.select(F.col(id_col).cast("long").alias("_id"), x.alias("_x"))
 
 
+def _gram_top(a, b, banned, qi, ti, k, top_of):
+    """Top-k by BLAS distances, then exact distances re-computed for 2k candidates per query.
+
+    Gram-matrix distances carry rounding of order 1e-8, so the shortlist is re-scored
+    with explicit differences; exact copies stay at distance 0 and ties stay by id.
+    """
+    sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
+    sq[banned] = np.inf
+    m = min(2 * k, len(ti))
+    short = np.argpartition(sq, m - 1, axis=1)[:, :m]
+    diff = a[:, None, :] - b[short]
+    exact = np.sqrt((diff * diff).sum(axis=2))
+    exact[np.take_along_axis(banned, short, axis=1)] = np.inf
+    d = np.full((len(qi), len(ti)), np.inf)
+    np.put_along_axis(d, short, exact, axis=1)
+    return top_of(d, qi, ti, 0)
+
+
 def knn_join(
     queries: DataFrame,
     train: DataFrame,
@@ -134,6 +152,8 @@ def knn_join(
         if group is not None:
             banned |= left["_g"].to_numpy()[:, None] == right["_g"].to_numpy()[None, :]
         if mask_mat is None:
+            if a.shape[1] >= 8 and len(ti) > 4 * k and not with_min_positive:
+                return _gram_top(a, b, banned, qi, ti, k, top_of)
             d = _pair_distance(a, b, "euclidean")
             d[banned] = np.inf
             return top_of(d, qi, ti, 0)
