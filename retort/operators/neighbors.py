@@ -28,7 +28,11 @@ def _blocks(n: int, block_rows: int) -> int:
 
 
 def _replicate(df: DataFrame, id_col: str, own: int, other: int, own_name: str, other_name: str) -> DataFrame:
-    """Give each row its own block and one copy per block of the other side."""
+    """Give each row its own block and one copy per block of the other side.
+
+    Columns are re-aliased so two replicas of one plan can be cogrouped unambiguously.
+    """
+    df = df.select(*[F.col(c).alias(c) for c in df.columns])
     return df.withColumn(own_name, F.pmod(F.xxhash64(F.col(id_col)), F.lit(own)).cast("int")).withColumn(
         other_name, F.explode(F.sequence(F.lit(0), F.lit(other - 1)))
     )
