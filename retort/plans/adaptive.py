@@ -41,7 +41,7 @@ LW_MAX_K = 2
 LW_DEFAULT_LAM = 2.0**2
 
 
-def adaptive_frame(df: DataFrame, delay: int = DELAY, max_lag: int = MAX_LAG, step: int = LAG_STEP, n_test: int = N_TEST):
+def adaptive_frame(df: DataFrame, delay: int = DELAY, max_lag: int = MAX_LAG, step: int = LAG_STEP, n_test: int | None = N_TEST):
     """Deduplicated readings with position, lagged features, measured flag, the index of
     each measured row among its unit's measured rows, the release version and the split."""
     pos = series.positions(df, UNIT, "tick")
@@ -52,8 +52,12 @@ def adaptive_frame(df: DataFrame, delay: int = DELAY, max_lag: int = MAX_LAG, st
     lagged = series.lag_features(versioned, UNIT, "pos", SENSORS, max_lag, step)
     lags = list(range(step, max_lag + 1, step)) if max_lag > 0 and step > 0 else []
     feats = SENSORS + [f"{c}_lag_{L}" for c in SENSORS for L in lags]
-    counts = df.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
-    out = lagged.join(counts, UNIT).withColumn("split", F.when(F.col("pos") >= F.col("_n") - n_test, "test").otherwise("train")).drop("_n")
+    if n_test is None:
+        # every tick is scored (a stream does not know a unit's last ticks in advance)
+        out = lagged.withColumn("split", F.lit("test"))
+    else:
+        counts = df.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
+        out = lagged.join(counts, UNIT).withColumn("split", F.when(F.col("pos") >= F.col("_n") - n_test, "test").otherwise("train")).drop("_n")
     clean = [finite_or_null(c).alias(c) if c in feats or c == "y" else F.col(c) for c in out.columns]
     return out.select(*clean), feats
 
@@ -156,10 +160,15 @@ def _filled(preds: DataFrame, method: str | None) -> DataFrame:
     return filled.select(*cols)
 
 
-def moving_window_predictions(df: DataFrame, window: int = WINDOW, max_k: int = 10, delay: int = DELAY) -> DataFrame:
-    frame, feats = adaptive_frame(df, delay)
+def moving_window_raw(df: DataFrame, window: int = WINDOW, max_k: int = 10, delay: int = DELAY, n_test: int | None = N_TEST) -> DataFrame:
+    """Unfilled predictions (reading_id, unit_id, tick, pos, predicted) of the scored ticks."""
+    frame, feats = adaptive_frame(df, delay, n_test=n_test)
     test, hist_b = _test_and_history(frame, feats, window)
-    return _filled(_cogroup(test, hist_b, _moving_window(window, max_k)), "pls")
+    return _cogroup(test, hist_b, _moving_window(window, max_k))
+
+
+def moving_window_predictions(df: DataFrame, window: int = WINDOW, max_k: int = 10, delay: int = DELAY) -> DataFrame:
+    return _filled(moving_window_raw(df, window, max_k, delay), "pls")
 
 
 def moving_window_sensor(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
@@ -167,10 +176,15 @@ def moving_window_sensor(spark: SparkSession, folder: str, window: int = WINDOW)
     return moving_window_predictions(readings(spark, folder), window)
 
 
-def just_in_time_predictions(df: DataFrame, k: int = NEIGHBOURS, history: int = HISTORY, max_k: int = 10, delay: int = DELAY) -> DataFrame:
-    frame, feats = adaptive_frame(df, delay)
+def just_in_time_raw(df: DataFrame, k: int = NEIGHBOURS, history: int = HISTORY, max_k: int = 10, delay: int = DELAY, n_test: int | None = N_TEST) -> DataFrame:
+    """Unfilled predictions (reading_id, unit_id, tick, pos, predicted) of the scored ticks."""
+    frame, feats = adaptive_frame(df, delay, n_test=n_test)
     test, hist_b = _test_and_history(frame, feats, history)
-    return _filled(_cogroup(test, hist_b, _just_in_time(history, k, max_k)), "pls")
+    return _cogroup(test, hist_b, _just_in_time(history, k, max_k))
+
+
+def just_in_time_predictions(df: DataFrame, k: int = NEIGHBOURS, history: int = HISTORY, max_k: int = 10, delay: int = DELAY) -> DataFrame:
+    return _filled(just_in_time_raw(df, k, history, max_k, delay), "pls")
 
 
 def just_in_time_sensor(spark: SparkSession, folder: str, k: int = NEIGHBOURS, history: int = HISTORY) -> DataFrame:
