@@ -181,7 +181,7 @@ def knn_join(
     if with_min_positive:
         mp = cand.groupBy("model_id", "query_id").agg(F.min("min_positive").alias("min_positive"))
         mp = mp.withColumn("min_positive", F.when(F.col("min_positive") < float("inf"), F.col("min_positive")))
-        return top.join(mp, ["model_id", "query_id"], "left").select(*cols_out, "min_positive")
+        return top.drop("min_positive").join(mp, ["model_id", "query_id"], "left").select(*cols_out, "min_positive")
     return top.select(*cols_out)
 
 

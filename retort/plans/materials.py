@@ -381,3 +381,22 @@ def error_vs_uncertainty(spark: SparkSession, folder: str, bins: int = 10) -> Da
     return binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("n"), F.avg("std").alias("mean_std"), F.avg(F.abs(F.col(TARGET) - F.col("center"))).alias("mean_abs_error")
     )
+
+
+def model_registry(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the critical-temperature model, save it with its column list and training
+    statistics, reload it and score every complete material with the reloaded model."""
+    from retort.operators.model_store import load_linear, save_linear
+    from retort.session import scratch_path
+
+    df = load(spark, folder)
+    pm = fit_property_model(spark, df)
+    lab = labelled(df)
+    train = lab.join(pm.predictions.where(F.col("split") == "train").select(ID), ID, "left_semi")
+    fit = fit_design(train, pm.kept, with_rank=False)
+    path = out_dir or scratch_path(spark, "model_registry")
+    save_linear(spark, pm.model, path, features=pm.kept, k=pm.k, target=TARGET, means=[float(v) for v in fit.moments.mean[:-1]], stds=[float(v) for v in fit.moments.std[:-1]])
+    model, meta = load_linear(spark, path)
+    k = int(meta["k"])
+    rows = complete(df, meta["features"])
+    return model.predict_at(rows, k).select(ID, F.lit(k).alias("k"), "predicted")
