@@ -43,3 +43,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Register the checkpoint root with the SparkContext so DataFrame.checkpoint() works."""
     spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write a table with a deep plan once under the checkpoint root and read it back.
+
+    Cuts lineage (a lost executor recomputes from the written files, not from the whole
+    plan) and keeps optimizer work small for the jobs that reuse the table.
+    """
+    path = scratch_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
