@@ -87,7 +87,8 @@ def _links(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFra
     standing = places.groupBy("doc_id").agg(F.sum("n").alias("standing"))
     centre = places.join(standing, "doc_id").groupBy("bucket").agg(F.max(F.struct("standing", "doc_id"))["doc_id"].alias("dst"))
     pairs = places.join(centre, "bucket").where("doc_id <> dst").select(F.col("doc_id").alias("src"), "dst").distinct()
-    texts = materialize(spark, docs.join(places.select("doc_id").distinct(), "doc_id", "left_semi"), "candidates")
+    wanted = places.select("doc_id").distinct().hint("merge")  # grows with the input: the same join at every size
+    texts = materialize(spark, docs.join(wanted, "doc_id", "left_semi"), "candidates")
     pairs = pairs.join(texts.toDF("src", "src_text"), "src").join(texts.toDF("dst", "dst_text"), "dst")
     first = materialize(spark, pairs.mapInArrow(_verified_pairs(size, percent), LINK_SCHEMA), "links")
 
