@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, percent: int = 80) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays, whole."""
     kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept"))
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
