@@ -56,7 +56,7 @@ def license_notices(docs: DataFrame, sure: float = 0.5, alike: int = 60, sample:
     give repeated notices.
     """
     spark = docs.sparkSession
-    lines = docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "line"))
+    lines = docs.select("doc_id", F.posexplode_outer(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "line"))
     notices = materialize(spark, lines.where(F.col("line").rlike(CUES)), "notices")
 
     known = spark.createDataFrame([(family, text) for family, texts in TEMPLATES.items() for text in texts], "family string, line string")
