@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,8 @@ from retort.sources.tables import read_table
 SEQUENCE, BATCH = 2048, 64
 INDEX_SCHEMA = "doc_id long, part int, file string, first long, n_tokens long"
 _ENDING = ".,;:!?*$%&#|"  # marks that a split pattern always parts from the letters before them
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_SMALL = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
+_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
@@ -35,31 +36,48 @@ class WordEncoder:
         self.tokenizer, self.limit = Tokenizer.from_str(definition), limit
         self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.pieces: dict[str, list[int]] = {}
-
-    def _ids(self, words: list[str]) -> list[list[int]]:
-        if len(self.pieces) > self.limit:
-            self.pieces.clear()
-        parts = []
-        for word in words:
-            stem = word.rstrip(_ENDING)
-            parts.append((stem.lower(), word[len(stem):]) if _LETTERS.fullmatch(stem) else (word, ""))
-        new = list({p for pair in parts for p in pair if p not in self.pieces})
-        self.pieces.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [self.pieces[a] + self.pieces[b] if b else self.pieces[a] for a, b in parts]
+        # a word of small letters passes the steps before the model with at most its letters respelt
+        first = self.tokenizer.pre_tokenizer
+        self.spelling = {ord(c): first.pre_tokenize_str(c)[0][0] if first else c for c in _SMALL if ord(c) > 127}
+        self.plain = all(self.tokenizer.encode(w, add_special_tokens=False).ids == self._plain(w)
+                         for w in ("a", "word", "internationalization", "garçon", _SMALL[::-1]))
+
+    def _plain(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
+
+    def _ids(self, words: pa.Array) -> list[list[int]]:
+        words = words.to_numpy(zero_copy_only=False).tolist()
+        known = self.pieces
+        if len(known) > self.limit:
+            known.clear()
+        new = [w for w in words if w not in known]
+        if self.plain:
+            known.update((w, self._plain(w)) for w in new if not w.strip(_SMALL) and w)
+            new = [w for w in new if w not in known]
+        known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [known[w] for w in words]
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, each text followed by `end`, and the number of ids per text."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        ids = [*self._ids(words.dictionary.to_pylist()), [end]]
+        # a word of letters and closing marks is looked up in two parts, as far fewer parts differ
+        stem = pc.utf8_rtrim(words.dictionary, _ENDING)
+        parted = pc.match_substring_regex(stem, _LETTERS)
+        stems = pc.if_else(parted, pc.utf8_lower(stem), words.dictionary).dictionary_encode()
+        marks = pc.if_else(parted, pc.replace_substring_regex(words.dictionary, "^[A-Za-zÀ-ÖØ-öø-ÿ]+", ""), "").dictionary_encode()
+        ids = [*self._ids(stems.dictionary), *self._ids(marks.dictionary), [end], []]
         length = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), self.dtype, int(length.sum()))
+        flat = np.fromiter(chain.from_iterable(ids), self.dtype, int(length.sum()))
+        # two entries per word and per end of text
+        pairs = np.array([[len(ids) - 2, len(ids) - 1]])
+        pairs = np.concatenate([np.stack([np.asarray(stems.indices), np.asarray(marks.indices) + len(stems.dictionary)], axis=1), pairs])
         counts = np.asarray(pc.list_value_length(split), dtype=np.int64)
-        code = np.insert(np.asarray(words.indices, dtype=np.int64), np.cumsum(counts), len(ids) - 1)
+        code = pairs[np.insert(np.asarray(words.indices, dtype=np.int64), np.cumsum(counts), len(pairs) - 1)].ravel()
         size = length[code]
         begin = (np.cumsum(length) - length)[code]
         total = np.append(0, np.cumsum(size))
-        ends = total[np.cumsum(counts + 1)]
+        ends = total[2 * np.cumsum(counts + 1)]
         return flat[np.repeat(begin - total[:-1], size) + np.arange(total[-1])], np.diff(ends, prepend=0)
 
 
