@@ -148,7 +148,7 @@ def quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
 def keep_good(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that `quality` keeps, with all their columns."""
     name = free_name(docs, "_m")
-    rows = measured(docs, name)
+    rows = materialize(docs.sparkSession, measured(docs, name), "quality")  # filters would repeat the counting
     m = F.col(name)
     return rows.where(~failed_base(m)).where(_judge(rows, m) >= threshold).drop(name)
 

@@ -222,8 +222,14 @@ def read_captures(wanted: DataFrame, folder: str) -> DataFrame:
     return places.mapInArrow(_read(f"{folder}/archives", pa.schema(types)), RECORD_SCHEMA)
 
 
+def archived_pages_of(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Archive the pages under the checkpoint folder and read all of them back through the index."""
+    archives = scratch_path(spark, "warc")
+    write_archives(pages, archives)
+    return read_captures(pages, archives)
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read them back through the index and list the records."""
-    pages, archives = read_table(spark, folder, "pages"), scratch_path(spark, "warc")
-    write_archives(pages, archives)
-    return read_captures(pages, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = archived_pages_of(spark, read_table(spark, folder, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
