@@ -67,20 +67,23 @@ def _prepare(df: DataFrame, id_col: str, cols: Sequence[str] | str) -> DataFrame
 
 
 def _gram_top(a, b, banned, qi, ti, k, top_of):
-    """Top-k by BLAS distances, then exact distances re-computed for 2k candidates per query.
+    """Top-k by BLAS distances, re-scored with explicit differences.
 
-    Gram-matrix distances carry rounding of order 1e-8, so the shortlist is re-scored
-    with explicit differences; exact copies stay at distance 0 and ties stay by id.
+    Gram-matrix distances carry rounding, so every train row up to the k-th distance and a
+    margin above that rounding is scored again: exact copies stay at distance 0, and of rows at
+    equal distance none is lost before ties go to the smaller id.
     """
     sq = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * (a @ b.T)
     sq[banned] = np.inf
-    m = min(2 * k, len(ti))
-    short = np.argpartition(sq, m - 1, axis=1)[:, :m]
-    diff = a[:, None, :] - b[short]
-    exact = np.sqrt((diff * diff).sum(axis=2))
-    exact[np.take_along_axis(banned, short, axis=1)] = np.inf
+    margin = 1e-9 * (1.0 + (a * a).sum(1).max(initial=0.0) + (b * b).sum(1).max(initial=0.0))
+    kth = np.partition(sq, min(k, len(ti)) - 1, axis=1)[:, min(k, len(ti)) - 1]
+    rows, near = np.nonzero((sq <= kth[:, None] + margin) & ~banned)
     d = np.full((len(qi), len(ti)), np.inf)
-    np.put_along_axis(d, short, exact, axis=1)
+    step = max(1, _CHUNK_CELLS // max(1, a.shape[1]))
+    for s in range(0, len(rows), step):
+        r, c = rows[s : s + step], near[s : s + step]
+        diff = a[r] - b[c]
+        d[r, c] = np.sqrt((diff * diff).sum(axis=1))
     return top_of(d, qi, ti, 0)
 
 
@@ -162,13 +165,9 @@ def knn_join(
             d[banned] = np.inf
             return top_of(d, qi, ti, 0)
         outs = []
-        step = max(1, _CHUNK_CELLS // max(1, len(ti) * a.shape[1]))
-        dm = np.empty((len(qi), len(ti), mask_mat.shape[1]))
-        for s0 in range(0, len(qi), step):
-            diff = a[s0 : s0 + step, None, :] - b[None, :, :]
-            dm[s0 : s0 + step] = np.sqrt((diff * diff) @ mask_mat)
         for mi in range(mask_mat.shape[1]):
-            d = dm[:, :, mi]
+            used = mask_mat[:, mi] > 0
+            d = _pair_distance(a[:, used], b[:, used], "euclidean")
             d[banned] = np.inf
             outs.append(top_of(d, qi, ti, mi))
         return pd.concat(outs, ignore_index=True)

@@ -129,20 +129,22 @@ def label_by_interval(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- static soft sensor
 
 def sensor_frame(df: DataFrame, max_lag: int = 30, step: int = 3, n_test: int = 1000):
-    """Positions, lagged features, measured flags and the tail split of deduplicated readings."""
-    pos = series.positions(df, UNIT, "tick")
-    lagged = series.lag_features(pos, UNIT, "pos", SENSORS, max_lag, step)
+    """Positions, measured flags, lagged features and the tail split of deduplicated readings.
+
+    Every reading keeps its row: near the start of a series the lagged features are null. Flags
+    come first, so a value counts as measured where it arrives, not where the lags begin.
+    """
     lags = list(range(step, max_lag + 1, step)) if max_lag > 0 and step > 0 else []
     feats = SENSORS + [f"{c}_lag_{L}" for c in SENSORS for L in lags]
-    flagged = series.measured_flag(lagged, UNIT, "pos", "y", True)
+    flagged = series.measured_flag(series.positions(df, UNIT, "tick"), UNIT, "pos", "y", True)
     flagged = series.measured_flag(flagged.withColumnRenamed("measured", "measured_first"), UNIT, "pos", "y", False).withColumnRenamed("measured", "measured_test")
-    flagged = flagged.withColumnRenamed("measured_first", "measured")
+    flagged = series.lag_columns(flagged.withColumnRenamed("measured_first", "measured"), UNIT, "pos", SENSORS, lags)
     counts = df.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
     out = flagged.join(counts, UNIT, "inner").withColumn("split", F.when(F.col("pos") >= F.col("_n") - n_test, "test").otherwise("train")).drop("_n")
     return out, feats
 
 
-def _fit_units(feats: list[str], shift: np.ndarray, max_k: int):
+def _fit_units(feats: list[str], shift: np.ndarray, max_k: int, overdetermined: bool):
     m = len(feats) + 1
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -154,7 +156,7 @@ def _fit_units(feats: list[str], shift: np.ndarray, max_k: int):
         n = total.n
         var = np.diag(total.centered) / max(n - 1, 1)
         keep = [j for j in range(len(feats)) if var[j] > 1e-12 * (1.0 + total.mean[j] ** 2)]
-        if n < len(keep) + 2 or not keep:
+        if not keep or (overdetermined and n < len(keep) + 2):
             return pd.DataFrame({UNIT: [unit], "k": [None], "b0": [None], "b": [None], "n_train": [int(n)]})
         sub = [*keep, m - 1]
         kf = {key: mo.sub(sub) for key, mo in folds.items()}
@@ -170,11 +172,12 @@ def _fit_units(feats: list[str], shift: np.ndarray, max_k: int):
     return fit
 
 
-def fit_static_sensor(frame: DataFrame, feats: list[str], max_k: int = 10) -> DataFrame:
+def fit_static_sensor(frame: DataFrame, feats: list[str], max_k: int = 10, overdetermined: bool = False) -> DataFrame:
     """Per-unit PLS models (unit_id, k, b0, b, n_train), tuned by contiguous 5-fold CV.
 
     Moments per (unit, fold) are summed by Spark; each unit's model is fitted on an
-    executor from its own moments, so no unit's rows are ever gathered.
+    executor from its own moments, so no unit's rows are ever gathered. PLS needs no more rows
+    than features; with `overdetermined` a unit that has fewer gets no model all the same.
     """
     cols = [*feats, "y"]
     train = frame.where((F.col("split") == "train") & F.col("measured") & all_finite(cols))
@@ -184,12 +187,12 @@ def fit_static_sensor(frame: DataFrame, feats: list[str], max_k: int = 10) -> Da
     shift = column_means(train, cols)
     mom = moments_frame(with_folds, cols, [UNIT, "fold"], shift)
     schema = f"{UNIT} long, k int, b0 double, b array<double>, n_train long"
-    return mom.groupBy(UNIT).applyInPandas(_fit_units(feats, shift, max_k), schema)
+    return mom.groupBy(UNIT).applyInPandas(_fit_units(feats, shift, max_k, overdetermined), schema)
 
 
 def score_static(frame: DataFrame, feats: list[str], models: DataFrame) -> DataFrame:
     data = frame.select("reading_id", UNIT, "tick", "pos", "split", "y", "measured", "measured_test", features_array(feats).alias("_x"))
-    joined = data.join(F.broadcast(models.select(UNIT, "b0", "b")) if True else models, UNIT, "left")
+    joined = data.join(models.select(UNIT, "b0", "b"), UNIT, "left")
     return joined.withColumn("predicted", F.col("b0") + dot(F.col("_x"), F.col("b"))).drop("_x", "b0", "b")
 
 
@@ -230,7 +233,7 @@ def sensor_quality_model(spark: SparkSession, folder: str, out_dir: str | None =
     df = df.select(*[F.when(bad, F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) if c in SENSORS + ["y"] else F.col(c) for c in df.columns])
     frame, feats = sensor_frame(df)
     frame = frame.cache()
-    models = fit_static_sensor(frame, feats).cache()
+    models = fit_static_sensor(frame, feats, overdetermined=True).cache()
     models.write.mode("overwrite").parquet(f"{out}/models")
     scored = score_static(frame, feats, models)
     filled = series.fill_forward(scored, UNIT, "pos", "predicted", 0.0)

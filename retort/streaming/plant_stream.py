@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +70,9 @@ def _earliest_copies(df: DataFrame) -> DataFrame:
 def _stored(spark: SparkSession, store: str, before_batch: int) -> DataFrame | None:
     try:
         old = spark.read.parquet(store)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise  # only a store that does not exist yet is an empty one
         return None
     return old.where(F.col("batch_id") < before_batch)
 
