@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retort.llm.shingles import slices, windows, word_hashes
+from retort.llm.shingles import mix, slices, windows, word_hashes
 from retort.session import materialize
 from retort.sources.tables import read_table
 
@@ -37,6 +37,20 @@ def _anchored(texts: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     return row, at - begins[row], values.view(np.int64), at + offset - begins[row], least.view(np.int64)
 
 
+def _prints(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A hash of each row's whole word sequence."""
+    begins = np.cumsum(counts) - counts
+    place = (np.arange(len(words)) - np.repeat(begins, counts)).astype(np.uint64)
+    total = np.append(np.uint64(0), np.cumsum(mix(words + mix(place))))
+    return mix(total[begins + counts] - total[begins]).view(np.int64)
+
+
+def _sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (p for batch in batches for p in slices(batch, "text")):
+        words, counts = word_hashes(part.column("text"))
+        yield pa.record_batch([part.column("doc_id"), pa.array(counts.astype(np.int32)), pa.array(_prints(words, counts))], names=["doc_id", "words", "print"])
+
+
 def _anchors(size: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
@@ -48,19 +62,36 @@ def _anchors(size: int):
     return run
 
 
-def _edges(size: int):
+def _stretches(size: int):
+    """Neighbouring k-mers that share an anchor, as one row: a hash of them all, where they start, and the k-mers."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, "text")):
             row, at, kmer, place, _ = _anchored(part.column("text"), size)
             lists = part.column("places")
             owner = np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths()))
-            known = np.unique(owner << 32 | np.asarray(lists.flatten(), dtype=np.int64))
-            keep = np.isin(row << 32 | place, known, assume_unique=False)
-            yield pa.record_batch([pa.array(kmer[keep]), part.column("doc_id").take(pa.array(row[keep])), pa.array(at[keep].astype(np.int32))],
-                                  names=["kmer", "doc_id", "at"])
+            home = row << 32 | place
+            keep = np.isin(home, owner << 32 | np.asarray(lists.flatten(), dtype=np.int64))
+            row, at, kmer, home = row[keep], at[keep], kmer[keep], home[keep]
+            starts = np.flatnonzero(np.append(True, home[1:] != home[:-1])[:len(home)])
+            ends = np.append(starts, len(home)).astype(np.int32)
+            step = (np.arange(len(home)) - np.repeat(starts, np.diff(ends))).astype(np.uint64)
+            whole = np.add.reduceat(mix(kmer.view(np.uint64) + step), starts) if len(starts) else np.empty(0, np.uint64)
+            yield pa.record_batch([pa.array(mix(whole).view(np.int64)), part.column("doc_id").take(pa.array(row[starts])), pa.array(at[starts].astype(np.int32)),
+                                   pa.ListArray.from_arrays(pa.array(ends), pa.array(kmer))], names=["stretch", "doc_id", "at", "kmers"])
     return run
 
 
+def whole_copies(docs: DataFrame, size: int = 13) -> DataFrame:
+    """Documents of `size` words or more whose whole word sequence a smaller doc_id has: doc_id, words, source_id.
+
+    An id with several different texts is not a copy.
+    """
+    prints = materialize(docs.sparkSession, docs.mapInArrow(_sequences, "doc_id long, words int, print long").where(F.col("words") >= size), "prints")
+    first = prints.groupBy("print", "words").agg(F.min("doc_id").alias("source_id"))
+    single = prints.groupBy("doc_id").agg(F.min("print").alias("print"), F.max("print").alias("other"), F.max("words").alias("words")).where("print = other")
+    return single.join(first, ["print", "words"]).where("source_id < doc_id").select("doc_id", "words", "source_id")
+
+
 def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     """Passages of documents (doc_id, text) that also stand in a document with a smaller doc_id.
 
@@ -70,32 +101,44 @@ def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
     whose homes are neighbours too form a path without a branch and are compacted into one span;
     so a span's two pairs of coordinates vouch for every word of it.
 
-    Only k-mers whose anchor occurs in several documents are looked at, which loses none. A key
-    shared by very many documents is reduced to its home before the shuffle, and the join back
-    can be split. Null, empty and short texts have no k-mers. Documents without an id are left
-    out; rows that repeat an id count as one document.
+    A whole copy of an earlier document is one span and adds no edge, since the earlier document
+    has them all. Elsewhere, only k-mers whose anchor occurs in several documents are looked at,
+    which loses none. Those around one anchor travel as one stretch; equal stretches are reduced
+    to their first home before their k-mers are compared, so a passage costs its k-mers once,
+    however many documents have it. Null, empty and short texts have no k-mers. Documents without
+    an id are left out; rows that repeat an id count as one document.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    anchors = docs.mapInArrow(_anchors(size), "doc_id long, place int, anchor long")
+    copies = materialize(spark, whole_copies(docs, size), "copies")
+    anchors = docs.mapInArrow(_anchors(size), "doc_id long, place int, anchor long").join(copies.select("doc_id"), "doc_id", "left_anti")
     shared = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     shared = materialize(spark, shared, "anchors").hint("merge")
     places = anchors.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = materialize(spark, places, "places").hint("merge")
 
-    edges = docs.join(places, "doc_id").mapInArrow(_edges(size), "kmer long, doc_id long, at int")
+    stretches = docs.join(places, "doc_id").mapInArrow(_stretches(size), "stretch long, doc_id long, at int, kmers array<long>")
+    stretches = materialize(spark, stretches, "stretches")
+    distinct = stretches.groupBy("stretch").agg(F.min(F.struct("doc_id", "at", "kmers")).alias("home"), F.max("doc_id").alias("last"))
+    edges = distinct.select("stretch", F.col("home.doc_id").alias("doc_id"), F.col("home.at").alias("at"), "last", F.posexplode("home.kmers").alias("step", "kmer"))
     edges = materialize(spark, edges, "edges")
-    homes = edges.groupBy("kmer").agg(F.min(F.struct("doc_id", "at")).alias("home"), F.max("doc_id").alias("last")).where("home.doc_id < last")
-    homes = homes.select("kmer", F.col("home.doc_id").alias("source_id"), F.col("home.at").alias("source_at")).hint("merge")
-    found = edges.join(homes, "kmer").where("source_id < doc_id").select("doc_id", "at", "source_id", (F.col("source_at") - F.col("at")).alias("shift"))
-
-    line = Window.partitionBy("doc_id").orderBy("at")
-    starts = F.when((F.col("at") - F.lag("at").over(line) == 1) & (F.lag("source_id").over(line) == F.col("source_id"))
+    homes = edges.groupBy("kmer").agg(F.min(F.struct("doc_id", (F.col("at") + F.col("step")).alias("place"))).alias("home"), F.max("last").alias("last")).where("home.doc_id < last")
+    homes = homes.select("kmer", F.col("home.doc_id").alias("source_id"), F.col("home.place").alias("source_at")).hint("merge")
+    # k-mers of a stretch with one source and shift: what lies between the first and the last of them is equal too
+    parts = edges.join(homes, "kmer").groupBy("stretch", "source_id", (F.col("source_at") - F.col("step")).alias("source_at")).agg(
+        F.min("step").alias("first"), F.max("step").alias("final")).hint("merge")
+    found = stretches.select("stretch", "doc_id", "at").join(parts, "stretch").where("source_id < doc_id").select(
+        "doc_id", (F.col("at") + F.col("first")).alias("start"), (F.col("at") + F.col("final") + size).alias("end"),
+        "source_id", (F.col("source_at") - F.col("at")).alias("shift"))
+
+    line = Window.partitionBy("doc_id").orderBy("start", "end")
+    starts = F.when((F.col("start") <= F.lag("end").over(line)) & (F.lag("source_id").over(line) == F.col("source_id"))
                     & (F.lag("shift").over(line) == F.col("shift")), 0).otherwise(1)
     paths = found.withColumn("new", starts).withColumn("path", F.sum("new").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    return paths.groupBy("doc_id", "path").agg(
-        F.min("at").alias("start"), (F.max("at") - F.min("at") + size).alias("words"), F.min("source_id").alias("source_id"),
-        F.min(F.col("at") + F.col("shift")).alias("source_start")).drop("path")
+    spans = paths.groupBy("doc_id", "path").agg(
+        F.min("start").alias("start"), (F.max("end") - F.min("start")).alias("words"), F.min("source_id").alias("source_id"),
+        F.min(F.col("start") + F.col("shift")).alias("source_start")).drop("path")
+    return spans.unionByName(copies.select("doc_id", F.lit(0).alias("start"), "words", "source_id", F.lit(0).alias("source_start")))
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
