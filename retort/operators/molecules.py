@@ -208,23 +208,25 @@ def descriptors(atoms: DataFrame, bonds: DataFrame, mol: str) -> DataFrame:
     """Counts, ring number and connectivity indices per molecule over heavy atoms.
 
     Heavy atoms exclude H and *; degree counts bonded heavy atoms; chi0 and chi1 are
-    the zero- and first-order connectivity indices.
+    the zero- and first-order connectivity indices. The charge is that of all atoms but *.
+    A molecule without heavy atoms has zeros.
     """
-    heavy = atoms.where(~F.col("element").isin("H", "*"))
+    el = F.col("element")
+    is_heavy = ~el.isin("H", "*")
+    heavy = atoms.where(is_heavy)
     hb = bonds.join(heavy.select(mol, F.col("atom_idx").alias("src")), [mol, "src"], "left_semi").join(
         heavy.select(mol, F.col("atom_idx").alias("dst")), [mol, "dst"], "left_semi"
     )
     ends = hb.select(mol, F.col("src").alias("atom_idx")).unionByName(hb.select(mol, F.col("dst").alias("atom_idx")))
     degree = ends.groupBy(mol, "atom_idx").agg(F.count(F.lit(1)).alias("deg"))
-    ha = heavy.join(degree, [mol, "atom_idx"], "left").withColumn("deg", F.coalesce("deg", F.lit(0)))
-    el = F.col("element")
+    ha = atoms.join(degree, [mol, "atom_idx"], "left").withColumn("deg", F.coalesce("deg", F.lit(0)))
     counts = ha.groupBy(mol).agg(
-        F.count(F.lit(1)).cast("int").alias("n_heavy"),
-        F.count(F.when(el != "C", 1)).cast("int").alias("n_hetero"),
+        F.count(F.when(is_heavy, 1)).cast("int").alias("n_heavy"),
+        F.count(F.when(is_heavy & (el != "C"), 1)).cast("int").alias("n_hetero"),
         F.count(F.when(el.isin("N", "O"), 1)).cast("int").alias("n_n_o"),
         F.count(F.when(el.isin(*HALOGENS), 1)).cast("int").alias("n_halogen"),
-        F.count(F.when(F.col("aromatic"), 1)).cast("int").alias("n_aromatic"),
-        F.sum("charge").cast("int").alias("total_charge"),
+        F.count(F.when(is_heavy & F.col("aromatic"), 1)).cast("int").alias("n_aromatic"),
+        F.coalesce(F.sum(F.when(el != "*", F.col("charge"))), F.lit(0)).cast("int").alias("total_charge"),
         F.sum(F.when(F.col("deg") > 0, 1 / F.sqrt("deg")).otherwise(0.0)).alias("chi0"),
     )
     d = degree.select(mol, "atom_idx", "deg")
@@ -242,7 +244,7 @@ def descriptors(atoms: DataFrame, bonds: DataFrame, mol: str) -> DataFrame:
     return out.select(
         mol, "n_heavy", "n_hetero", "n_n_o", "n_halogen", "n_aromatic", "total_charge",
         nb.cast("int").alias("n_bonds"),
-        (nb - F.col("n_heavy") + F.col("n_parts")).cast("int").alias("n_rings"),
+        (nb - F.col("n_heavy") + F.coalesce("n_parts", F.lit(0))).cast("int").alias("n_rings"),
         "chi0", F.coalesce(F.col("chi1"), F.lit(0.0)).alias("chi1"),
     )
 

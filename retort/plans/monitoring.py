@@ -5,8 +5,8 @@
 Normal rows of a unit are its readings inside logged 'normal' periods, or its first
 30% of ticks when it has none. Every unit gets its own standardization, kernel width
 (variance rule on its landmarks) and kernel-mean score; the model table holds only
-landmark-sized arrays per unit, so it is broadcast to score any number of readings,
-in batch or on a stream.
+landmark-sized arrays per unit and is joined to the readings on the unit, in batch or
+on a stream.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def normal_flags(r: DataFrame, periods: DataFrame) -> DataFrame:
     pos = series.positions(r.select("reading_id", UNIT, "tick"), UNIT, "tick")
     counts = r.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
     early = F.col("pos") < F.lit(EARLY_SHARE) * F.col("_n")
-    out = pos.join(counts, UNIT).join(F.broadcast(has_log), UNIT, "left").join(logged, "reading_id", "left")
+    out = pos.join(counts, UNIT).join(has_log, UNIT, "left").join(logged, "reading_id", "left")
     flag = F.when(F.col("_has").isNotNull(), F.col("_in").isNotNull()).otherwise(early)
     return out.select("reading_id", UNIT, "tick", flag.alias("is_normal"))
 
@@ -61,7 +61,7 @@ def _unit_stats(normal: DataFrame) -> DataFrame:
 
 
 def _z(df: DataFrame, stats: DataFrame) -> DataFrame:
-    joined = df.join(F.broadcast(stats), UNIT, "left")
+    joined = df.join(stats, UNIT, "left")
     z = [((finite_or_null(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0))).alias(c) for c in SENSORS]
     return joined.select(*[c for c in df.columns if c not in SENSORS], *z)
 
@@ -100,7 +100,7 @@ def fit_fault_models(r: DataFrame, periods: DataFrame, nu: float = NU) -> DataFr
     gam = lm.groupBy(UNIT).applyInPandas(_unit_gamma, f"{UNIT} long, gamma double")
     lm = lm.join(gam, UNIT)
     arrays = lm.groupBy(UNIT).agg(F.first("gamma").alias("gamma"), F.sort_array(F.collect_list(F.struct("lm", "x"))).alias("_l")).select(UNIT, "gamma", F.transform("_l", lambda s: s["x"]).alias("_lm"))
-    kn = nz.join(F.broadcast(arrays), UNIT).select(UNIT, kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma")).alias("_k"))
+    kn = nz.join(arrays, UNIT).select(UNIT, kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma")).alias("_k"))
     sums = kn.mapInPandas(_partial_kernel_sums, f"{UNIT} long, n double, ksum array<double>")
     weights = lm.groupBy(UNIT).cogroup(sums.groupBy(UNIT)).applyInPandas(_solve_unit, f"{UNIT} long, a array<double>")
     model = stats.join(arrays, UNIT).join(weights, UNIT)
@@ -111,7 +111,7 @@ def fit_fault_models(r: DataFrame, periods: DataFrame, nu: float = NU) -> DataFr
 
 def _raw_scores(zx: DataFrame, model: DataFrame) -> DataFrame:
     m = model.select(UNIT, "gamma", "_lm", "a")
-    j = zx.join(F.broadcast(m), UNIT, "left")
+    j = zx.join(m, UNIT, "left")
     k = kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma"))
     return j.select(*[c for c in zx.columns if c != "_x"], F.when(F.col("_x").isNotNull(), dot_array(k, F.col("a"))).alias("raw"))
 
@@ -123,7 +123,7 @@ def score_readings(r: DataFrame, model: DataFrame) -> DataFrame:
     zx = z.select("reading_id", UNIT, "tick", F.when(all_finite(SENSORS), features_array(SENSORS)).alias("_x"))
     raw = _raw_scores(zx, model)
     rho = model.select(UNIT, "rho")
-    out = raw.join(F.broadcast(rho), UNIT, "left").withColumn("score", F.col("raw") - F.col("rho"))
+    out = raw.join(rho, UNIT, "left").withColumn("score", F.col("raw") - F.col("rho"))
     return out.select("reading_id", UNIT, "tick", "score", (F.col("score") < 0).alias("alarm"))
 
 

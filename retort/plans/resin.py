@@ -7,6 +7,8 @@ outcomes (null while a trial is pending).
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +63,18 @@ def standardize_resin(spark: SparkSession, folder: str) -> DataFrame:
     return df.select(ID, *[((F.col(c) - float(m)) / float(s)).alias(c) for c, m, s in keep])
 
 
+def quadratic_terms(cols) -> dict:
+    """Columns by name: the given ones, the square of each (`a^2`) and each product of two (`a*b`, the earlier first)."""
+    terms = {c: F.col(c) for c in cols} | {f"{c}^2": F.col(c) * F.col(c) for c in cols}
+    return terms | {f"{a}*{b}": F.col(a) * F.col(b) for a, b in combinations(cols, 2)}
+
+
+def resin_quadratic_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Recipe features of every trial with their squares and products, for models of curved responses."""
+    terms = quadratic_terms(RESIN_FEATURES)
+    return load(spark, folder).select(ID, F.create_map(*[x for name, value in terms.items() for x in (F.lit(name), value.cast("double"))]).alias("terms"))
+
+
 def resin_pair_density(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
     """Counts on an equal-width grid for every pair of resin columns."""
     return stats.pair_density(load(spark, folder), ALL, bins)

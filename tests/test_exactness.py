@@ -1,10 +1,11 @@
-"""Exact neighbours with ties, fixed-width bond fields, and soft sensors for units with few measured rows."""
+"""Exact neighbours with ties, fixed-width bond fields, soft sensors for units with few measured rows, and smaller laws."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from retort.operators.kernels import pick_landmarks
 from retort.operators.neighbors import knn_join
-from retort.plans import plant
+from retort.plans import material_design, plant, resin
 from retort.sources import sdf
 
 
@@ -41,3 +42,24 @@ def test_every_test_reading_is_predicted(spark, sf001):
     split = plant.tail_split(spark, sf001).where("split = 'test'").count()
     predicted = plant.soft_sensor(spark, sf001)
     assert predicted.count() == split and predicted.where("predicted is null").count() == 0
+
+
+def test_quadratic_terms(spark, sf0001):
+    row = spark.createDataFrame([(2.0, 3.0)], "a double, b double").select(*[c.alias(n) for n, c in resin.quadratic_terms(["a", "b"]).items()]).first()
+    assert row.asDict() == {"a": 2.0, "b": 3.0, "a^2": 4.0, "b^2": 9.0, "a*b": 6.0}
+    terms = resin.resin_quadratic_terms(spark, sf0001)
+    assert terms.count() == resin.load(spark, sf0001).count() and {len(r.terms) for r in terms.collect()} == {20}
+
+
+def test_landmarks_are_limited_before_the_shuffle(spark):
+    rows = spark.range(1000).select("id", (F.col("id") % 2).alias("unit"), F.array(F.col("id").cast("double")).alias("x"))
+    picked = pick_landmarks(rows, "id", "x", 5, keys=["unit"])
+    assert sorted((r.unit, r.lm) for r in picked.collect()) == [(u, i) for u in (0, 1) for i in range(5)]
+    assert "WindowGroupLimit" in picked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_row_has_an_out_of_bag_vote(spark):
+    weights = material_design.bag_weights(5, 0)
+    rows = spark.range(2000).select(F.col("id").alias(material_design.ID)).select(F.array(*weights).alias("w"))
+    assert rows.where(~F.exists("w", lambda w: w == 0)).count() == 0
+    assert rows.where(F.forall("w", lambda w: w == 0)).count() < 100

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from retort.operators import molecules as mol
+from retort.plans.compound_model import KEY_PATTERNS, keys_of
 from retort.sources import sdf
 
 
@@ -64,6 +65,20 @@ def test_descriptors(spark):
     assert abs(d[1]["chi0"] - 2.0) < 1e-12 and abs(d[1]["chi1"] - 1.0) < 1e-12
 
 
+def test_descriptors_without_heavy_atoms_and_with_bare_ions(spark):
+    _, _, atoms, bonds = parse(spark, ["[H][H]", "[H+].[Cl-]"])
+    d = {r["id"]: r for r in mol.descriptors(atoms, bonds, "id").collect()}
+    assert (d[0]["n_heavy"], d[0]["n_bonds"], d[0]["n_rings"], d[0]["total_charge"], d[0]["chi0"]) == (0, 0, 0, 0, 0.0)
+    assert (d[1]["n_heavy"], d[1]["n_halogen"], d[1]["n_rings"], d[1]["total_charge"]) == (1, 1, 0, 0)
+
+
+def test_ester_and_nitro_keys_need_the_whole_group(spark):
+    _, _, atoms, bonds = parse(spark, ["COC(C)=O", "COC", "C[N+](=O)[O-]", "CN=O", "C"])
+    keys = {r["id"]: {KEY_PATTERNS[k][0] for k in r["keys"]} for r in keys_of(atoms, bonds, "id").collect()}
+    assert [i for i in keys if "ester" in keys[i]] == [0] and [i for i in keys if "nitro" in keys[i]] == [2]
+    assert keys[4] == set()
+
+
 def test_sdf_record(spark):
     # a made-up two-atom record with a charge line and a repeated property
     rec = "\r\n".join([
