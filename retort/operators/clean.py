@@ -16,7 +16,7 @@ def nonfinite_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def column_screen(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per column: position (1-based), n_bad (null or non-finite), min, max, n_nonzero.
+    """One row per column: position (1-based), and min, max and n_nonzero of its finite values.
 
     Computed by a single aggregate over the training rows.
     """
@@ -25,7 +25,6 @@ def column_screen(train: DataFrame, cols: Sequence[str]) -> DataFrame:
     for i, c in enumerate(cols):
         x = F.col(c)
         aggs += [
-            F.count(F.when(~is_finite(x), 1)).alias(f"bad{i}"),
             F.min(finite_or_null(x)).alias(f"lo{i}"),
             F.max(finite_or_null(x)).alias(f"hi{i}"),
             F.count(F.when(is_finite(x) & (x != 0), 1)).alias(f"nz{i}"),
@@ -36,7 +35,6 @@ def column_screen(train: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column"),
                 F.lit(i + 1).alias("position"),
-                F.col(f"bad{i}").alias("n_bad"),
                 F.col(f"lo{i}").alias("minimum"),
                 F.col(f"hi{i}").alias("maximum"),
                 F.col(f"nz{i}").alias("n_nonzero"),
@@ -48,9 +46,8 @@ def column_screen(train: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def fit_columns(train: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Columns with no missing or non-finite training value and min < max."""
-    screen = column_screen(train, cols)
-    kept = screen.where((F.col("n_bad") == 0) & (F.col("minimum") < F.col("maximum")))
+    """Columns whose finite training values vary. A missing cell costs its row, never the column."""
+    kept = column_screen(train, cols).where(F.col("minimum") < F.col("maximum"))
     return kept.select("column", F.col("position").cast("int"), "minimum", "maximum", F.col("n_nonzero").cast("long"))
 
 
@@ -73,5 +70,7 @@ def align_to_training(df: DataFrame, id_col: str, kept: Sequence[str]) -> DataFr
 
 def drop_constant_columns(train: DataFrame, cols: Sequence[str]) -> list[str]:
     """Columns whose training min differs from max (exact, order independent)."""
+    if not cols:
+        return []
     row = train.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).collect()[0]
     return [c for i, c in enumerate(cols) if row[f"lo{i}"] is not None and row[f"lo{i}"] < row[f"hi{i}"]]

@@ -49,8 +49,8 @@ def adaptive_frame(df: DataFrame, delay: int = DELAY, max_lag: int = MAX_LAG, st
     counted = series.running_count(flagged, UNIT, "pos", "measured", "_cum")
     counted = counted.withColumn("m_index", F.when(F.col("measured"), F.col("_cum") - 1)).drop("_cum")
     versioned = series.versions(counted, UNIT, "pos", "measured", delay)
-    lagged = series.lag_features(versioned, UNIT, "pos", SENSORS, max_lag, step)
     lags = list(range(step, max_lag + 1, step)) if max_lag > 0 and step > 0 else []
+    lagged = series.lag_columns(versioned, UNIT, "pos", SENSORS, lags)
     feats = SENSORS + [f"{c}_lag_{L}" for c in SENSORS for L in lags]
     if n_test is None:
         # every tick is scored (a stream does not know a unit's last ticks in advance)

@@ -7,10 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retort.operators import clean, split, stats
+from retort.operators import split, stats
 from retort.operators.neighbors import knn_join
-from retort.plans.materials import ID, SPLIT_SEED, TARGET, TEST_SIZE, complete, labelled, load, with_label
-from retort.sources.tables import ELEMENTS
+from retort.plans.materials import ID, SPLIT_SEED, TARGET, TEST_SIZE, complete, labelled, load, model_rows, with_label
 
 
 def standardized(df: DataFrame, train: DataFrame, kept: list[str], keep_cols=(ID,)) -> DataFrame:
@@ -33,16 +32,16 @@ def knn_domain(all_z: DataFrame, train_z: DataFrame, kept: list[str], k: int = 5
 
 
 def _setup(spark: SparkSession, folder: str):
+    """All materials, the complete ones, those of them with a label, and the model's columns."""
     df = load(spark, folder)
-    train = labelled(df)
-    kept = clean.kept_list(clean.fit_columns(train, ELEMENTS))
-    return df, train, kept
+    rows, train, kept, _ = model_rows(df)
+    return df, rows, train, kept
 
 
 def material_knn_domain(spark: SparkSession, folder: str, k: int = 5, rate: float = 0.8) -> DataFrame:
     """Inside/outside the applicability domain by mean distance to the nearest training materials."""
-    df, train, kept = _setup(spark, folder)
-    all_z = standardized(df, train, kept)
+    df, rows, train, kept = _setup(spark, folder)
+    all_z = standardized(rows, train, kept)
     train_z = all_z.join(train.select(ID), ID, "left_semi")
     out, _ = knn_domain(all_z, train_z, kept, k, rate)
     return out
@@ -60,9 +59,9 @@ def vote(neighbours: DataFrame, labels: DataFrame, keys=("query_id",)) -> DataFr
     return best.select(*keys, F.col("_w.label").alias("predicted"), F.col("_w.votes").cast("int").alias("n_votes"))
 
 
-def knn_classify(df: DataFrame, train: DataFrame, kept: list[str], k: int = 5) -> DataFrame:
+def knn_classify(df: DataFrame, rows: DataFrame, train: DataFrame, kept: list[str], k: int = 5) -> DataFrame:
     splits = splits_of(df)
-    all_z = standardized(df, train, kept)
+    all_z = standardized(rows, train, kept)
     labels = with_label(train).select(ID, "label").join(splits.where(F.col("split") == "train"), ID, "left_semi")
     train_z = all_z.join(labels, ID, "left_semi")
     nn = knn_join(all_z, train_z, ID, ID, kept, k, True)
@@ -71,13 +70,13 @@ def knn_classify(df: DataFrame, train: DataFrame, kept: list[str], k: int = 5) -
 
 def material_knn_classify(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """High/low critical-temperature class by majority of the k nearest training materials."""
-    df, train, kept = _setup(spark, folder)
-    return knn_classify(df, train, kept, k).select(ID, "predicted", "n_votes")
+    df, rows, train, kept = _setup(spark, folder)
+    return knn_classify(df, rows, train, kept, k).select(ID, "predicted", "n_votes")
 
 
 def tune_knn(spark: SparkSession, folder: str, max_neighbors: int = 20) -> DataFrame:
     """Pooled cross-validated accuracy of k-NN for 1..20 neighbours, stratified 5 folds."""
-    df, train, kept = _setup(spark, folder)
+    _, _, train, kept = _setup(spark, folder)
     labels = with_label(train).select(ID, "label")
     folds = split.assign_folds(labels, ID, 5, "stratified", "label")
     z = standardized(train, train, kept).join(folds, ID)
@@ -96,15 +95,15 @@ def tune_knn(spark: SparkSession, folder: str, max_neighbors: int = 20) -> DataF
 
 def evaluate_classification(spark: SparkSession, folder: str) -> DataFrame:
     """Confusion matrix over the training labels (descending) and accuracy per split."""
-    df, train, kept = _setup(spark, folder)
-    preds = knn_classify(df, train, kept)
+    df, rows, train, kept = _setup(spark, folder)
+    preds = knn_classify(df, rows, train, kept)
     actual = with_label(train).select(ID, F.col("label").alias("actual")).join(splits_of(df), ID)
-    rows = actual.join(preds.select(ID, "predicted"), ID, "inner")
-    train_labels = [r["actual"] for r in rows.where(F.col("split") == "train").select("actual").distinct().collect()]
+    scored = actual.join(preds.select(ID, "predicted"), ID, "inner")
+    train_labels = [r["actual"] for r in scored.where(F.col("split") == "train").select("actual").distinct().collect()]
     train_labels = sorted(train_labels, reverse=True)
     grid = spark.createDataFrame([(s, a, p) for s in ("train", "test") for a in train_labels for p in train_labels], "split string, actual string, predicted string")
-    counts = rows.groupBy("split", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
-    acc = rows.groupBy("split").agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
+    counts = scored.groupBy("split", "actual", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    acc = scored.groupBy("split").agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"))
     return grid.join(counts, ["split", "actual", "predicted"], "left").join(acc, "split", "left").select(
         "split", "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).alias("n"), "accuracy"
     )
@@ -112,12 +111,12 @@ def evaluate_classification(spark: SparkSession, folder: str) -> DataFrame:
 
 def domain_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, outside rows and their share, and support rows of the distance domain per split."""
-    df, train, kept = _setup(spark, folder)
-    all_z = standardized(df, train, kept)
+    df, rows, train, kept = _setup(spark, folder)
+    all_z = standardized(rows, train, kept)
     train_z = all_z.join(train.select(ID), ID, "left_semi")
     dom, _ = knn_domain(all_z, train_z, kept)
-    rows = dom.join(splits_of(df), ID, "left").withColumn("split", F.coalesce(F.col("split"), F.lit("unlabelled")))
-    return rows.groupBy("split").agg(
+    flagged = dom.join(splits_of(df), ID, "left").withColumn("split", F.coalesce(F.col("split"), F.lit("unlabelled")))
+    return flagged.groupBy("split").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(~F.col("inside"), 1)).alias("n_outside"),
     ).select("split", "n", "n_outside", (F.col("n_outside") / F.col("n")).alias("share_outside"), F.lit(0).cast("long").alias("n_support"))
@@ -125,14 +124,15 @@ def domain_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def ensemble_vote(spark: SparkSession, folder: str, n_models: int = 30, rate: float = 0.7, seed: int = 0, k: int = 5) -> DataFrame:
     """Votes of k-NN submodels on random element subsets: per label votes, share and winner."""
-    df, train, kept = _setup(spark, folder)
-    subsets = split.feature_subspaces(spark, kept, n_models, rate, seed).collect()
+    df = load(spark, folder)
+    rows, train, kept, screened = model_rows(df)
+    subsets = split.feature_subspaces(spark, screened, n_models, rate, seed).where(F.col("feature").isin(kept)).collect()
     pos = {c: i for i, c in enumerate(kept)}
     masks = [[] for _ in range(n_models)]
     for r in subsets:
         masks[r["model_id"]].append(pos[r["feature"]])
     splits = splits_of(df)
-    all_z = standardized(df, train, kept)
+    all_z = standardized(rows, train, kept)
     labels = with_label(train).select(ID, "label").join(splits.where(F.col("split") == "train"), ID, "left_semi")
     train_z = all_z.join(labels, ID, "left_semi")
     nn = knn_join(all_z, train_z, ID, ID, kept, k, True, masks=masks)

@@ -7,11 +7,11 @@ critical temperature). Training rows are those with a measured critical_temp.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +123,25 @@ def material_matrix_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- modelling context
 
+class ModelRows(NamedTuple):
+    """The rows and columns that a material model works with."""
+
+    rows: DataFrame  # every row complete in the screened columns
+    train: DataFrame  # those of them that the model is fitted on
+    cols: list[str]  # screened columns that vary over `train`
+    screened: list[str]
+
+
+def model_rows(df: DataFrame, is_train: Column | None = None) -> ModelRows:
+    """Screen the element columns over the training rows (by default the labelled ones) and set
+    aside the rows with a missing cell in any of them."""
+    is_train = F.col(TARGET).isNotNull() if is_train is None else is_train
+    screened = clean.kept_list(clean.fit_columns(df.where(is_train), ELEMENTS))
+    rows = complete(df, screened)
+    train = rows.where(is_train)
+    return ModelRows(rows, train, clean.drop_constant_columns(train, screened), screened)
+
+
 @dataclass
 class Fit:
     """Training design of a materials model: kept columns, moments and rank."""
@@ -136,9 +155,7 @@ class Fit:
         return standardize_moments(self.moments, len(self.kept))
 
 
-def fit_design(train: DataFrame, kept: list[str] | None = None, with_rank: bool = True) -> Fit:
-    if kept is None:
-        kept = clean.kept_list(clean.fit_columns(train, ELEMENTS))
+def fit_design(train: DataFrame, kept: list[str], with_rank: bool = True) -> Fit:
     cols = [*kept, TARGET]
     m = cross_moments(train, cols, (), column_means(train, cols))[()]
     rank = numerical_rank(train, kept, m.mean[:-1], m.std[:-1], m.n) if with_rank else len(kept)
@@ -178,13 +195,12 @@ def chosen_k(train: DataFrame, kept: list[str], max_k: int, method: str = "pls")
 # ---------------------------------------------------------------- PCA
 
 def _pca(spark: SparkSession, folder: str):
-    df = load(spark, folder)
-    train = labelled(df)
-    fit = fit_design(train, with_rank=False)
+    data = model_rows(load(spark, folder))
+    fit = fit_design(data.train, data.cols, with_rank=False)
     st = fit.std
     corr = st.ZZ / (st.n - 1)
     vals, axes = pca_axes(corr)
-    return df, fit, st, vals, axes
+    return data.rows, fit, st, vals, axes
 
 
 def material_pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
@@ -196,14 +212,13 @@ def material_pca_loadings(spark: SparkSession, folder: str) -> DataFrame:
 
 def material_pca_scores(spark: SparkSession, folder: str, k: int = 2) -> DataFrame:
     """Scores of every complete material on the first k principal axes."""
-    df, fit, st, _, axes = _pca(spark, folder)
+    rows, fit, st, _, axes = _pca(spark, folder)
     sx = np.where(st.std_x > 0, st.std_x, 1.0)
     scores = []
     for a in range(min(k, axes.shape[0])):
         slopes = axes[a] / sx
         scores.append(linear_form(fit.kept, slopes, float(-(slopes @ st.mean_x))))
-    data = complete(df, fit.kept)
-    return data.select(ID, F.posexplode(F.array(*scores)).alias("_c", "score")).select(
+    return rows.select(ID, F.posexplode(F.array(*scores)).alias("_c", "score")).select(
         ID, (F.col("_c") + 1).cast("int").alias("component"), "score"
     )
 
@@ -222,26 +237,26 @@ def material_pca_variance(spark: SparkSession, folder: str) -> DataFrame:
 
 def material_pls(spark: SparkSession, folder: str, max_k: int = 10) -> DataFrame:
     """PLS1 predictions of critical temperature for k = 1..max_k (capped by the rank)."""
-    df = load(spark, folder)
-    fit = fit_design(labelled(df))
+    data = model_rows(load(spark, folder))
+    fit = fit_design(data.train, data.cols)
     k = max(1, min(max_k, fit.rank))
     model = fit_linear("pls", fit.moments, fit.kept, k)
-    return model.predict_k(complete(df, fit.kept), [ID])
+    return model.predict_k(data.rows, [ID])
 
 
 def material_pcr(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Principal-component regression with k components (at most the rank)."""
-    df = load(spark, folder)
-    fit = fit_design(labelled(df))
+    data = model_rows(load(spark, folder))
+    fit = fit_design(data.train, data.cols)
     kk = max(1, min(k, fit.rank))
     model = fit_linear("pcr", fit.moments, fit.kept, kk)
-    return model.predict_at(complete(df, fit.kept), kk).select(ID, "predicted")
+    return model.predict_at(data.rows, kk).select(ID, "predicted")
 
 
 def cross_val_predict_pls(spark: SparkSession, folder: str, max_k: int = 10) -> DataFrame:
     """Out-of-fold PLS predictions for k = 1..max_k, each fold standardized on the others."""
-    train = labelled(load(spark, folder))
-    fit = fit_design(train)
+    _, train, cols, _ = model_rows(load(spark, folder))
+    fit = fit_design(train, cols)
     k = max(1, min(max_k, fit.rank))
     with_folds = contiguous_folds(train)
     folds = fold_moments(with_folds, fit.kept)
@@ -254,8 +269,8 @@ def cross_val_predict_pls(spark: SparkSession, folder: str, max_k: int = 10) ->
 
 def tune_components(spark: SparkSession, folder: str, max_k: int = 10) -> DataFrame:
     """Pooled cross-validated r2 for PLS and PCR component counts, least best k chosen."""
-    train = labelled(load(spark, folder))
-    fit = fit_design(train)
+    _, train, cols, _ = model_rows(load(spark, folder))
+    fit = fit_design(train, cols)
     return tune_table(spark, train, fit.kept, max(1, min(max_k, fit.rank)))
 
 
@@ -264,10 +279,11 @@ def tune_components(spark: SparkSession, folder: str, max_k: int = 10) -> DataFr
 @dataclass
 class PropertyModel:
     kept: list[str]
+    screened: list[str]
     k: int
     model: LinearSet
     tuning: DataFrame
-    predictions: DataFrame  # material_id, split, actual, predicted
+    predictions: DataFrame  # material_id, split, actual, predicted (null where a cell is missing)
 
 
 def fit_property_model(spark: SparkSession, df: DataFrame, test_size=TEST_SIZE, seed=SPLIT_SEED, max_k: int = 10) -> PropertyModel:
@@ -275,20 +291,27 @@ def fit_property_model(spark: SparkSession, df: DataFrame, test_size=TEST_SIZE,
     lab = labelled(df)
     splits = split.random_split(lab.select(ID), ID, test_size, seed)
     rows = lab.join(splits, ID, "inner")
-    train = rows.where(F.col("split") == "train")
-    fit = fit_design(train)
+    data = model_rows(rows, F.col("split") == "train")
+    train = data.train
+    fit = fit_design(train, data.cols)
     kmax = max(1, min(max_k, fit.rank))
     tuning = tune_table(spark, train, fit.kept, kmax, ("pls",))
     k = [r["k"] for r in tuning.where("chosen").collect()][0]
     model = fit_linear("pls", fit.moments, fit.kept, k)
-    preds = model.predict_at(rows, k).select(ID, "split", F.col(TARGET).alias("actual"), "predicted")
-    return PropertyModel(fit.kept, k, model, tuning, preds)
+    predicted = F.when(all_finite(data.screened), model.expr_at(k))
+    preds = rows.select(ID, "split", F.col(TARGET).alias("actual"), predicted.alias("predicted"))
+    return PropertyModel(fit.kept, data.screened, k, model, tuning, preds)
 
 
 def evaluate_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """r2, RMSE and MAE per split of the PLS model fitted on the training split."""
-    pm = fit_property_model(spark, load(spark, folder))
-    return stats.regression_metrics(pm.predictions, "actual", "predicted", ["split"])
+    """r2, RMSE and MAE per split of the PLS model of all labelled materials, at its tuned size."""
+    df = load(spark, folder)
+    data = model_rows(df)
+    fit = fit_design(data.train, data.cols)
+    k = chosen_k(data.train, fit.kept, max(1, min(10, fit.rank)))
+    scored = fit_linear("pls", fit.moments, fit.kept, k).predict_at(data.train, k)
+    splits = split.random_split(labelled(df).select(ID), ID, TEST_SIZE, SPLIT_SEED)
+    return stats.regression_metrics(scored.join(splits, ID), TARGET, "predicted", ["split"])
 
 
 def material_property_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -299,7 +322,7 @@ def material_property_job(spark: SparkSession, folder: str, out_dir: str | None
     out = out_dir or scratch_path(spark, "material_property_job")
     df = load(spark, folder)
     pm = fit_property_model(spark, df)
-    clean.align_to_training(df, ID, pm.kept).write.mode("overwrite").parquet(f"{out}/features")
+    clean.align_to_training(df, ID, pm.screened).write.mode("overwrite").parquet(f"{out}/features")
     pm.predictions.write.mode("overwrite").parquet(f"{out}/predictions")
     stats.regression_metrics(pm.predictions, "actual", "predicted", ["split"]).write.mode("overwrite").parquet(f"{out}/metrics")
     save_linear(spark, pm.model, f"{out}/model", chosen_k=pm.k)
@@ -310,10 +333,9 @@ def material_property_job(spark: SparkSession, folder: str, out_dir: str | None
 
 def subspace_ensemble(spark: SparkSession, df: DataFrame, n_models: int = 30, rate: float = 0.7, seed: int = 0, max_k: int = 10):
     """Per submodel: PLS on its feature subset, size tuned by CV, all from one moments pass."""
-    train = labelled(df)
-    fit = fit_design(train)
-    kept = fit.kept
-    subsets = split.feature_subspaces(spark, kept, n_models, rate, seed).collect()
+    rows, train, kept, screened = model_rows(df)
+    fit = fit_design(train, kept)
+    subsets = split.feature_subspaces(spark, screened, n_models, rate, seed).where(F.col("feature").isin(kept)).collect()
     by_model: dict[int, list[int]] = {}
     pos = {c: i for i, c in enumerate(kept)}
     for r in subsets:
@@ -329,9 +351,8 @@ def subspace_ensemble(spark: SparkSession, df: DataFrame, n_models: int = 30, ra
         feats = [kept[i] for i in idx]
         ls = fit_linear("pls", total.sub([*idx, len(kept)]), feats, k)
         models.append((mid, ls.expr_at(k)))
-    data = complete(df, kept)
     preds = F.array(*[F.struct(F.lit(mid).alias("model_id"), e.alias("predicted")) for mid, e in models])
-    return data.select(ID, F.inline(preds)), kept, fit
+    return rows.select(ID, F.inline(preds)), kept, fit
 
 
 def subspace_ensemble_pls(spark: SparkSession, folder: str, n_models: int = 30, rate: float = 0.7, seed: int = 0) -> DataFrame:
@@ -355,10 +376,10 @@ def ensemble_regress(spark: SparkSession, folder: str, center: str = "median") -
 def prediction_band(spark: SparkSession, folder: str, z: float = 3.0) -> DataFrame:
     """Full PLS prediction at the tuned k with +/- z ensemble deviations."""
     df = load(spark, folder)
-    train = labelled(df)
-    fit = fit_design(train)
+    rows, train, cols, _ = model_rows(df)
+    fit = fit_design(train, cols)
     k = chosen_k(train, fit.kept, max(1, min(10, fit.rank)))
-    full = fit_linear("pls", fit.moments, fit.kept, k).predict_at(complete(df, fit.kept), k).select(ID, "predicted")
+    full = fit_linear("pls", fit.moments, fit.kept, k).predict_at(rows, k).select(ID, "predicted")
     ens = combine_predictions(subspace_ensemble(spark, df)[0])
     band = full.join(ens.select(ID, "std"), ID, "inner")
     return band.select(
@@ -392,10 +413,10 @@ def model_registry(spark: SparkSession, folder: str, out_dir: str | None = None)
     df = load(spark, folder)
     pm = fit_property_model(spark, df)
     lab = labelled(df)
-    train = lab.join(pm.predictions.where(F.col("split") == "train").select(ID), ID, "left_semi")
+    train = complete(lab, pm.screened).join(pm.predictions.where(F.col("split") == "train").select(ID), ID, "left_semi")
     fit = fit_design(train, pm.kept, with_rank=False)
     path = out_dir or scratch_path(spark, "model_registry")
-    save_linear(spark, pm.model, path, features=pm.kept, k=pm.k, target=TARGET, means=[float(v) for v in fit.moments.mean[:-1]], stds=[float(v) for v in fit.moments.std[:-1]])
+    save_linear(spark, pm.model, path, features=pm.screened, k=pm.k, target=TARGET, means=[float(v) for v in fit.moments.mean[:-1]], stds=[float(v) for v in fit.moments.std[:-1]])
     model, meta = load_linear(spark, path)
     k = int(meta["k"])
     rows = complete(df, meta["features"])
