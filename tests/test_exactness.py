@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from retort.operators.kernels import pick_landmarks
 from retort.operators.neighbors import knn_join
-from retort.plans import material_design, plant, resin
+from retort.plans import adaptive, material_design, materials, plant, resin
 from retort.sources import sdf
+from retort.sources.tables import ELEMENTS
 
 
 def test_neighbours_with_many_ties_match_brute_force(spark):
@@ -63,3 +64,31 @@ def test_every_row_has_an_out_of_bag_vote(spark):
     rows = spark.range(2000).select(F.col("id").alias(material_design.ID)).select(F.array(*weights).alias("w"))
     assert rows.where(~F.exists("w", lambda w: w == 0)).count() == 0
     assert rows.where(F.forall("w", lambda w: w == 0)).count() < 100
+
+
+def material_rows(spark, amounts):
+    """Materials 0.. with the given (H, He, critical_temp) and no other element; made up for the test."""
+    none = [F.lit(0.0).alias(e) for e in ELEMENTS[2:]]
+    rows = spark.createDataFrame([(i, *a) for i, a in enumerate(amounts)], "material_id long, H double, He double, critical_temp double")
+    return rows.select("*", *none)
+
+
+def test_a_missing_amount_costs_its_row_not_the_column(spark):
+    amounts = [(float(i), float(i % 3), 2.0 * i) for i in range(8)] + [(None, 50.0, 1.0), (float("nan"), 1.0, None), (3.0, 9.0, None)]
+    rows, train, cols, screened = materials.model_rows(material_rows(spark, amounts))
+    assert cols == screened == ["H", "He"]
+    assert sorted(r.material_id for r in train.collect()) == list(range(8))
+    assert sorted(r.material_id for r in rows.collect()) == [*range(8), 10]
+
+
+def test_a_column_constant_over_the_complete_rows_takes_no_part(spark):
+    amounts = [(float(i), 1.0, 2.0 * i) for i in range(5)] + [(None, 7.0, 3.0)]
+    data = materials.model_rows(material_rows(spark, amounts))
+    assert data.screened == ["H", "He"] and data.cols == ["H"]
+
+
+def test_adaptive_sensor_frame_keeps_every_reading(spark, sf0001):
+    readings = plant.readings(spark, sf0001)
+    frame, feats = adaptive.adaptive_frame(readings, n_test=100)
+    assert frame.count() == readings.count()
+    assert frame.where("pos < 30").where(F.col(feats[-1]).isNotNull()).count() == 0
