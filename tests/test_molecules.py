@@ -95,3 +95,12 @@ def test_sdf_record(spark):
     atoms = {r["atom_idx"]: r for r in sdf.atoms_table(p).collect()}
     assert atoms[2]["charge"] == -1 and atoms[1]["charge"] == 0 and atoms[2]["element"] == "O"
     assert [(r["src"], r["dst"], r["bond_order"]) for r in sdf.bonds_table(p).collect()] == [(1, 2, 1)]
+
+
+def test_written_records_read_back(spark, tmp_path):
+    atoms = spark.createDataFrame([(7, 1, "C", 0.5, -1.25, 2.0, 0), (7, 2, "Cl", 1.0, 0.0, 0.0, -1)], "id long, atom_idx int, element string, x double, y double, z double, charge int")
+    bonds = spark.createDataFrame([(7, 1, 2, 1)], "id long, src int, dst int, bond_order int")
+    props = spark.createDataFrame([(7, {"boiling_point": "61.2"})], "id long, props map<string,string>")
+    path = sdf.write_sdf(atoms, bonds, props, "id", str(tmp_path / "records"))
+    records = sdf.split_records(spark.read.text(path, wholetext=True)).selectExpr("7L AS id", "record")
+    assert sorted(sdf.atoms_table(sdf.parse_records(records, "id"), "id").collect()) == sorted(atoms.collect())
