@@ -36,22 +36,25 @@ _NAME = re.compile(r"[A-Za-z]+")
 # A start tag of the first kind ends an open element of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
+# Parts of a page: the main part, and within it or elsewhere an article element.
+MAIN, ARTICLE = 1, 2
+
 
 class _Page(HTMLParser):
-    """Blocks of text in page order: (path, inside an article, text); what stands apart is skipped."""
+    """Blocks of text in page order: (path, part, text); what stands apart is skipped."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, str]] = []
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, apart, in an article
+        self.blocks: list[tuple[str, int, str]] = []
+        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, apart, part
         self.line: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            _, path, _, article = next(x for x in reversed(self.open) if x[0] not in INLINE)
-            self.blocks.append((path, article, text))
+            _, path, _, part = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            self.blocks.append((path, part, text))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -61,13 +64,14 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.line.append(" ")
             return
-        _, path, apart, article = self.open[-1]
+        _, path, apart, part = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else ""
         marked = bool(named) and tag not in ("html", "body") and not MARKS.isdisjoint(x.lower() for x in _NAME.findall(named))
-        apart = apart or marked or tag in APART or (tag == "header" and not article)
+        apart = apart or marked or tag in APART or (tag == "header" and not part)
         if tag not in INLINE:
             path = f"{path}/{tag}.{named}" if named else f"{path}/{tag}"
-        self.open.append((tag, path, apart, article or tag in ("article", "main") or "main" in named.split()))
+        here = ARTICLE if tag == "article" else MAIN if tag == "main" or "main" in named.split() else 0
+        self.open.append((tag, path, apart, max(part, here)))
 
     def _close(self, tags: set[str]) -> None:
         """End the innermost open element of these tags, if no other block stands between."""
@@ -91,27 +95,31 @@ class _Page(HTMLParser):
             self.line.append(data)
 
 
-def blocks(html: str | None) -> list[tuple[str, str]]:
-    """(path, text) of the blocks that may belong to the article; those inside an article element if there are any."""
+def blocks(html: str | None) -> list[tuple[str, int, str]]:
+    """(path, part, text) of the blocks that may belong to the article; those in an article or main part if there are any."""
     page = _Page()
     page.feed(html or "")
     page.close()
     page._end_block()
-    inside = any(article for _, article, _ in page.blocks)
-    return [(path, text) for path, article, text in page.blocks if article or not inside]
+    inside = any(part for _, part, _ in page.blocks)
+    return [x for x in page.blocks if x[1] or not inside]
 
 
 def _style_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, paths, contents = [], [], []
+        hosts, pages, paths, contents = [], [], [], []
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             shown: dict[str, list[str]] = {}
-            for path, text in blocks(html):
-                shown.setdefault(path, []).append(text)
+            found = blocks(html)
+            for path, part, text in found:
+                if part != ARTICLE:
+                    shown.setdefault(path, []).append(text)
             hosts += [host] * len(shown)
+            pages += [xxhash.xxh3_64_intdigest("\n".join(text for _, _, text in found)) - (1 << 63)] * len(shown)
             paths += shown
             contents += [xxhash.xxh3_64_intdigest("\n".join(x)) - (1 << 63) for x in shown.values()]
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())], names=["host", "path", "content"])
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(paths, pa.string()), pa.array(contents, pa.int64())],
+                              names=["host", "page", "path", "content"])
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +127,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, noise in zip(batch.column("html").to_pylist(), batch.column("noise").to_pylist()):
             noise = set(noise or ())
-            texts.append("\n\n".join(text for path, text in blocks(html) if path not in noise))
+            texts.append("\n\n".join(text for path, part, text in blocks(html) if part == ARTICLE or path not in noise))
         yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())],
                               names=["page_id", "url", "text", "n_chars"])
 
@@ -129,15 +137,17 @@ def main_text(pages: DataFrame, least: float = 0.2, pages_seen: int = 5) -> Data
 
     Menus, headers, footers, notices, adverts, forms and comments go by their element, class, id
     or role. Then each node of the host's style tree gets an importance: the entropy of what its
-    pages show there, from 0 (all the same) to 1 (all different). Branches below `least` go too,
-    if at least `pages_seen` pages have them. Inside a block white space becomes one space; blocks
+    pages show there, from 0 (all the same) to 1 (all different); pages with the same text count
+    once. Branches below `least` go too, if at least `pages_seen` such pages have them, but nothing
+    inside an article element does. Inside a block white space becomes one space; blocks
     are joined by a blank line. A null or empty page has an empty text. Pages without a
     readable host count as one site. Repeated rows give repeated results.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col("url").cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                         F.col("html").cast("string").alias("html"), host.alias("host"))
-    shown = rows.select("host", "html").mapInArrow(_style_nodes, "host string, path string, content long").groupBy("host", "path", "content").count()
+    shown = rows.select("host", "html").mapInArrow(_style_nodes, "host string, page long, path string, content long")
+    shown = shown.distinct().groupBy("host", "path", "content").count()
     n = F.sum("count")
     entropy = F.log(n) - F.sum(F.col("count") * F.log("count")) / n
     nodes = shown.groupBy("host", "path").agg(n.alias("pages"), (entropy / F.log(n)).alias("importance"))

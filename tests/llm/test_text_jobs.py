@@ -167,6 +167,14 @@ def test_page_text_leaves_out_what_surrounds_it(spark):
     assert found[2].text == "" and found[12].text == "text 12"
 
 
+def test_page_text_survives_copies_and_shared_headings(spark):
+    pages = [(i, "http://copies.example/", "<div><p>One page, captured often</p></div>") for i in range(6)]
+    pages += [(i, "http://cook.example/", f"<main><p>Our kitchen</p><article><h2>Ingredients</h2><p>{'same' if i < 190 else i}</p></article></main>") for i in range(10, 200)]
+    found = {r.page_id: r.text for r in site_style.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found[0] == "One page, captured often"
+    assert found[10] == "Ingredients\n\nsame" and found[195] == "Ingredients\n\n195"
+
+
 def test_archives_round_trip(spark):
     same = "é" * 600
     pages = [(1, "http://www.a.example/x", same), (2, "http://b.example", same), (3, None, None), (4, "not a url", "short"), (5, "http://[bad", "short"), (5, "http://[bad", "short")]
