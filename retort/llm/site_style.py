@@ -7,7 +7,6 @@ what all repeat is part of the site.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -27,12 +26,16 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 # Elements whose text is never part of an article.
 APART = {"aside", "audio", "button", "canvas", "datalist", "dialog", "footer", "form", "head", "iframe", "input", "menu", "nav", "noscript", "object",
          "option", "script", "select", "style", "svg", "template", "textarea", "title", "video"}
-# Words in a class, id or role that mark menus, notices, adverts, comments and the like.
+# Classes, ids and roles that mark menus, notices, adverts, comments and the like.
 MARKS = {"ad", "ads", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
          "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination",
          "popup", "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
-         "toolbar", "widget"}
-_NAME = re.compile(r"[A-Za-z]+")
+         "toolbar", "widget",
+         "ad-banner", "ad-container", "ad-slot", "ad-unit", "ad-wrapper", "comment-form", "comment-list", "comments-area", "comments-section", "cookie-banner",
+         "cookie-bar", "cookie-consent", "cookie-notice", "main-menu", "main-nav", "nav-bar", "nav-menu", "newsletter-signup", "related-articles",
+         "related-posts", "search-form", "share-buttons", "site-footer", "site-nav", "site-navigation", "social-links", "social-share"}
+# Those that hold other writings, which may be article elements of their own.
+OTHERS = {"comment", "comments", "comment-list", "comments-area", "comments-section", "disqus", "related", "related-articles", "related-posts", "replies"}
 # A start tag of the first kind ends an open element of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -46,15 +49,19 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, int, str]] = []
-        self.open: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, apart, part
+        self.within: list[tuple[int, ...]] = []  # the marked elements around each block
+        self.marked: list[bool] = []  # of each marked element, whether it holds other writings
+        self.articles: set[int] = set()  # the marked elements that hold an article or main element
+        self.open: list[tuple[str, str, bool, int, tuple[int, ...]]] = [("", "", False, 0, ())]  # tag, path, apart, part, marked elements around
         self.line: list[str] = []
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text:
-            _, path, _, part = next(x for x in reversed(self.open) if x[0] not in INLINE)
+            _, path, _, part, marks = next(x for x in reversed(self.open) if x[0] not in INLINE)
             self.blocks.append((path, part, text))
+            self.within.append(marks)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -64,14 +71,22 @@ class _Page(HTMLParser):
             if tag == "br":
                 self.line.append(" ")
             return
-        _, path, apart, part = self.open[-1]
+        _, path, apart, part, marks = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v) if attrs else ""
-        marked = bool(named) and tag not in ("html", "body") and not MARKS.isdisjoint(x.lower() for x in _NAME.findall(named))
-        apart = apart or marked or tag in APART or (tag == "header" and not part)
+        apart = apart or tag in APART or (tag == "header" and not part)
+        if tag in ("article", "main") or ("role", "main") in attrs:
+            self.articles.update(marks)
+        elif named and tag not in ("html", "body"):
+            words = MARKS.intersection(named.lower().split())
+            if words and tag in INLINE:
+                apart = True
+            elif words:
+                marks = (*marks, len(self.marked))
+                self.marked.append(not words.isdisjoint(OTHERS))
         if tag not in INLINE:
             path = f"{path}/{tag}.{named}" if named else f"{path}/{tag}"
         here = ARTICLE if tag == "article" else MAIN if tag == "main" or "main" in named.split() else 0
-        self.open.append((tag, path, apart, max(part, here)))
+        self.open.append((tag, path, apart, max(part, here), marks))
 
     def _close(self, tags: set[str]) -> None:
         """End the innermost open element of these tags, if no other block stands between."""
@@ -101,8 +116,11 @@ def blocks(html: str | None) -> list[tuple[str, int, str]]:
     page.feed(html or "")
     page.close()
     page._end_block()
-    inside = any(part for _, part, _ in page.blocks)
-    return [x for x in page.blocks if x[1] or not inside]
+    kept = [x for x, marks in zip(page.blocks, page.within) if all(i in page.articles and not page.marked[i] for i in marks)]
+    inside = any(part for _, part, _ in kept)
+    if not any(part == ARTICLE for _, part, _ in kept):  # articles among comments or related ones may be the page's own
+        kept = [x for x, marks in zip(page.blocks, page.within) if page.articles.issuperset(marks)]
+    return [x for x in kept if x[1] or not inside]
 
 
 def _style_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +154,8 @@ def main_text(pages: DataFrame, least: float = 0.2, pages_seen: int = 5) -> Data
     """The article text of every page (page_id, url, html): page_id, url, text, n_chars.
 
     Menus, headers, footers, notices, adverts, forms and comments go by their element, class, id
-    or role. Then each node of the host's style tree gets an importance: the entropy of what its
+    or role. No class, id or role removes an article or main element or what holds one, except
+    comments and related articles beside the page's own article. Then each node of the host's style tree gets an importance: the entropy of what its
     pages show there, from 0 (all the same) to 1 (all different); pages with the same text count
     once. Branches below `least` go too, if at least `pages_seen` such pages have them, but nothing
     inside an article element does. Inside a block white space becomes one space; blocks

@@ -175,6 +175,20 @@ def test_page_text_survives_copies_and_shared_headings(spark):
     assert found[10] == "Ingredients\n\nsame" and found[195] == "Ingredients\n\n195"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><p>Body</p></div>", "Body"),
+    ("<article class='post comments-open'><p>Body</p></article>", "Body"),
+    ("<article class='post share'><p>Body</p></article>", "Body"),
+    ("<div class='content sidebar'><div><article><p>Body</p></article></div></div><p>x</p>", "Body"),
+    ("<div class='related'><article><p>Body</p></article></div>", "Body"),
+    ("<div class=widget role=main><p>Body</p></div>", "Body"),
+    ("<article><p>Body</p></article><div id=comments><article class=comment><p>First!</p></article></div>", "Body"),
+    ("<div><p>Body</p></div><div class='menu'><p>Home</p></div><div class='Cookie-Notice'>ok</div>", "Body"),
+])
+def test_class_words_do_not_remove_the_article(page, text):
+    assert "\n\n".join(x for _, _, x in site_style.blocks(page)) == text
+
+
 def test_archives_round_trip(spark):
     same = "é" * 600
     pages = [(1, "http://www.a.example/x", same), (2, "http://b.example", same), (3, None, None), (4, "not a url", "short"), (5, "http://[bad", "short"), (5, "http://[bad", "short")]
