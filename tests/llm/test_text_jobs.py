@@ -206,3 +206,14 @@ def test_license_notices(spark, none):
     found = {(r.doc_id, r.paragraph): (r.family, r.confirmed) for r in licenses.license_notices(table).collect()}
     assert found == {(1, 1): ("MIT", True), (1, 2): ("GPL", True)}
     assert licenses.license_notices(none).count() == 0
+
+
+def test_license_notices_in_other_words(spark):
+    # made-up notices, none of them a template
+    notices = {"Available under CC BY 4.0.": "CC-BY", "Distributed under GPLv3 or later": "GPL", "Apache-2.0": "Apache", "The code may be shared under the MIT License": "MIT",
+               "This work is licensed under the GNU Lesser General Public License, version 3.": None, "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": None}
+    table = spark.createDataFrame([(i, x) for i, x in enumerate([*notices, *(" ".join(prose(i, 12)) for i in range(200))])], "doc_id long, text string")
+    found = {r.doc_id: r for r in licenses.license_notices(table).collect()}
+    assert set(found) == set(range(len(notices)))
+    for i, family in enumerate(notices.values()):
+        assert found[i].family == family if family else not found[i].confirmed
