@@ -56,9 +56,7 @@ def write_manifest(rows: DataFrame, folder: str, group: str = "source", order: s
     """
     spark = rows.sparkSession
     leaves = materialize(spark, rows.select(F.col(group).alias("key"), F.col(order).alias("by"), F.col(leaf).alias("digest"), F.struct(order, *keep).alias("item")), "leaves")
-    leaves = numbered(leaves, ["key"], ["by", "digest"])
-    counts = leaves.groupBy("group").agg(F.count("*").alias("count"))
-    nodes = leaves.join(counts, "group").select(F.col("group").alias("tree"), "position", "count", "digest", "item")
+    nodes = numbered(leaves, ["key"], ["by", "digest"]).select(F.col("group").alias("tree"), "position", F.col("group_size").alias("count"), "digest", "item")
     stored = []
     for kind in ("group", "root"):
         while True:
@@ -71,7 +69,7 @@ def write_manifest(rows: DataFrame, folder: str, group: str = "source", order: s
                 break
         if kind == "group":
             roots = numbered(nodes.select("tree", "digest"), [], ["tree"])
-            nodes = roots.select(F.lit(0).alias("tree"), "position", F.lit(nodes.count()).alias("count"), "digest", F.col("tree").alias("item"))
+            nodes = roots.select(F.lit(0).alias("tree"), "position", F.col("group_size").alias("count"), "digest", F.col("tree").alias("item"))
     spark.createDataFrame(stored, "level int, kind string").coalesce(1).write.parquet(f"{folder}/contents")
 
 

@@ -11,12 +11,12 @@ from retort.session import materialize
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows with `position`, their 0-based place by `order` among rows of equal `keys`, and `group`.
+    """The rows with `position`, their 0-based place by `order` among rows of equal `keys`, `group` and `group_size`.
 
     `group` is a number for each set of equal keys, ascending in key order; nulls are equal and come
-    first. Rows are sorted over ranges and written once, so a key may hold any share of them. Rows
+    first. `group_size` counts its rows. Rows are sorted over ranges and written once, so a key may hold any share of them. Rows
     that tie in `order` follow one another in no fixed order. The table must have no column of
-    the names `position`, `group`, `_row`, `_part`.
+    the names `position`, `group`, `group_size`, `_row`, `_part`.
     """
     line = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     line = materialize(rows.sparkSession, line.withColumn("_row", F.monotonically_increasing_id()), "numbered")
@@ -25,9 +25,9 @@ def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     same = Window.partitionBy(*keys)
     runs = line.groupBy(*keys, "_part").agg(F.min("_row").alias("first"), F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(same.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    runs = runs.select(*keys, "_part", (before - F.col("first")).alias("shift"), F.min("first").over(same).alias("group"))
+    runs = runs.select(*keys, "_part", (before - F.col("first")).alias("shift"), F.min("first").over(same).alias("group"), F.sum("n").over(same).alias("group_size"))
     match = F.col("l._part") == F.col("r._part")
     for key in keys:
         match = match & F.col(f"l.`{key}`").eqNullSafe(F.col(f"r.`{key}`"))
     return line.alias("l").join(runs.alias("r"), match).select(
-        *[F.col(f"l.`{c}`") for c in rows.columns], (F.col("_row") + F.col("shift")).alias("position"), "group")
+        *[F.col(f"l.`{c}`") for c in rows.columns], (F.col("_row") + F.col("shift")).alias("position"), "group", "group_size")
