@@ -17,10 +17,11 @@ from retort.sources.tables import read_table
 
 CORE = 24  # bytes of the core of a string
 BLOCK = 1 << 20
-STRETCH = 8192  # bytes of a document that one part covers
+PIECE = 16  # a text is cut at one core in so many, by the core's hash
 COMMON = 256  # a core in more documents is a part of its own
 SHARD = 2 << 20  # bytes of one suffix array
 GROUP = 64 << 20  # bytes of text whose cores are compared in one task
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _FACTORS = mix(np.arange(3, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -60,6 +61,11 @@ def _cores(text: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray
     return (np.concatenate(found), np.concatenate(values)) if found else (np.empty(0, np.int64), np.empty(0, np.uint64))
 
 
+def _pieces(row: np.ndarray, cores: np.ndarray) -> np.ndarray:
+    """Which cores begin a piece of their text. Copies are cut at the same places."""
+    return np.append(True, row[1:] != row[:-1])[:len(row)] | ((cores >> np.uint64(8)) % np.uint64(PIECE) == 0)
+
+
 def _lists(by: np.ndarray, **columns: np.ndarray) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Columns sorted by `by` as one list per value."""
     starts = np.flatnonzero(np.append(True, by[1:] != by[:-1])[:len(by)])
@@ -84,7 +90,8 @@ def _emit_cores(size: int, groups: int):
             places, cores = _cores(text, offsets, size)
             places, cores = places[cores > 0], cores[cores > 0]
             row = np.searchsorted(offsets, places, side="right") - 1
-            held.append((part.column("doc_id").to_numpy()[row], ((places - offsets[row]) // STRETCH).astype(np.int32), cores))
+            piece = places[np.maximum.accumulate(np.where(_pieces(row, cores), np.arange(len(row)), 0))] - offsets[row]
+            held.append((part.column("doc_id").to_numpy()[row], piece.astype(np.int32), cores))
             n += len(places)
             if n > 1 << 21:
                 yield packed()
@@ -95,37 +102,32 @@ def _emit_cores(size: int, groups: int):
 
 
 def _shared_cores(rows: pa.Table) -> pa.Table:
-    """Of one group's cores, those of several documents: for each document the cores and the parts they belong to.
+    """Of one group's cores, those of several documents: who has them, and the part they belong to.
 
-    A core belongs to a stretch of the first document that has it, so that what a copy shares with its
+    A core belongs to a piece of the first document that has it, so that what a copy shares with its
     original stays together. One that very many documents have is a part of its own.
     """
     docs, at, cores = (rows.column(c).combine_chunks().flatten().to_numpy() for c in ("docs", "at", "cores"))
     by = np.lexsort((docs, cores))
-    docs, at, cores = docs[by], at[by], cores[by]
+    docs, at, cores = docs[by], at[by], cores[by].view(np.uint32)
     starts = np.flatnonzero(np.append(True, cores[1:] != cores[:-1])[:len(cores)])
     sizes = np.diff(np.append(starts, len(cores)))
     home = docs[starts]
     first = np.minimum.reduceat(np.where(docs == np.repeat(home, sizes), at, np.iinfo(np.int32).max), starts)
     part = np.where(sizes > COMMON, mix(cores[starts].astype(np.uint64)), mix(home.astype(np.uint64)) + first.astype(np.uint64))
     shared = np.repeat(home != docs[starts + sizes - 1], sizes)
-    docs, cores, part = docs[shared], cores[shared], np.repeat(mix(part).astype(np.uint32).view(np.int32), sizes)[shared]
-    by = np.argsort(docs, kind="stable")
-    names, lists = _lists(docs[by], cores=cores[by], parts=part[by])
-    group = pa.array(np.full(len(names), rows.column("group")[0].as_py(), np.int32))
-    return pa.table([pa.array(names), group, *lists.values()], names=["doc_id", "group", "cores", "parts"])
+    part = np.repeat(mix(part).astype(np.uint32).view(np.int32), sizes)[shared]
+    group = rows.column("group")[0].as_py() if len(rows) else 0
+    return pa.table([pa.array(docs[shared]), pa.array(group << 32 | cores[shared].astype(np.int64)), pa.array(part)], names=["doc_id", "core", "part"])
 
 
 def _stretches(size: int, groups: int):
-    """Runs of neighbouring strings whose cores are of one part, with their text."""
+    """Runs of neighbouring strings whose cores are of one part and piece, with their text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (p for batch in batches for p in slices(batch, "text")):
             found = piece.column("found").flatten()
-            cores, parts = found.field("cores"), found.field("parts").flatten().to_numpy()
-            group = np.repeat(found.field("group").to_numpy(), np.asarray(cores.value_lengths()))
-            known = group.astype(np.int64) << 32 | cores.flatten().to_numpy().view(np.uint32)
-            known, first = np.unique(known, return_index=True)
-            parts = parts[first]
+            known, first = np.unique(found.field("core").to_numpy(), return_index=True)
+            parts = found.field("part").to_numpy()[first]
 
             text, offsets = _text(piece.column("text"))
             places, cores = _cores(text, offsets, size)
@@ -134,8 +136,8 @@ def _stretches(size: int, groups: int):
             shared = (known[at] == code) & (cores > 0)
             part = np.where(shared, parts[at], 0)
             row = np.searchsorted(offsets, places, side="right") - 1
-            new = np.append(True, (row[1:] != row[:-1]) | (shared[1:] != shared[:-1]) | (part[1:] != part[:-1]))[:len(row)]
-            starts = np.flatnonzero(new)
+            new = np.append(True, (shared[1:] != shared[:-1]) | (part[1:] != part[:-1]))[:len(row)]
+            starts = np.flatnonzero(new | _pieces(row, cores))
             begins, ends = places[starts], np.append(places[starts[1:]], len(text))
             keep = shared[starts]
             starts, begins, ends = starts[keep], begins[keep], np.minimum(ends[keep] + size - 1, offsets[row[starts[keep]] + 1])
@@ -149,30 +151,37 @@ def _stretches(size: int, groups: int):
 def _repeats(size: int):
     """For each stretch of a shard, the spans whose strings also start in a stretch of a smaller document."""
     def run(rows: pa.Table) -> pa.Table:
-        docs = rows.column("first").to_numpy()
-        texts = rows.column("text").to_pylist()
-        text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # no UTF-8 text has this byte
-        lengths = np.array([len(t) + 1 for t in texts])
-        ends = np.cumsum(lengths)
-        owner = np.repeat(np.arange(len(texts)), lengths)
-        order = suffix_array(text)
-        apart = common_prefixes(text, order)[order] < size
-        whole = order + size < ends[owner[order]]
-        doc = docs[owner[order]]
-        starts = np.flatnonzero(apart)
-        least = np.minimum.reduceat(np.where(whole, doc, np.iinfo(np.int64).max), starts)
-        again = np.sort(order[whole & (np.repeat(least, np.diff(np.append(starts, len(order)))) < doc)])
-        new = np.append(True, (np.diff(again) > size) | (np.diff(owner[again]) > 0))[:len(again)]
-        begins = again[new]
-        final = again[np.append(np.flatnonzero(new)[1:], len(again)) - 1] if len(again) else again
-        home = owner[begins]
-        shift = (ends - lengths)[home]
-        spans = pa.StructArray.from_arrays([pa.array(begins - shift), pa.array(final + size - shift)], ["start", "end"])
-        offsets = pa.array(np.searchsorted(home, np.arange(len(texts) + 1)).astype(np.int32))
-        return pa.table([rows.column("code"), rows.column("first"), pa.ListArray.from_arrays(offsets, spans)], names=["code", "first", "spans"])
+        _, part, count = np.unique(rows.column("part").to_numpy(), return_inverse=True, return_counts=True)
+        several = pa.array(count[part] > 1)
+        alone, rows = rows.filter(pc.invert(several)), rows.filter(several)  # a stretch alone in its part has only copies
+        spans = [pa.array([[]] * len(alone), SPANS)]
+        if len(rows):
+            spans.append(_spans(rows.column("text").to_pylist(), rows.column("first").to_numpy(), size))
+        rows = pa.concat_tables([alone, rows])
+        return pa.table([rows.column("code"), rows.column("first"), pa.chunked_array(spans, SPANS)], names=["code", "first", "spans"])
     return run
 
 
+def _spans(texts: list[bytes], docs: np.ndarray, size: int) -> pa.ListArray:
+    text = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8)  # no UTF-8 text has this byte
+    lengths = np.array([len(t) + 1 for t in texts])
+    ends = np.cumsum(lengths)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    order = suffix_array(text)
+    apart = common_prefixes(text, order)[order] < size
+    whole = order + size < ends[owner[order]]
+    doc = docs[owner[order]]
+    starts = np.flatnonzero(apart)
+    least = np.minimum.reduceat(np.where(whole, doc, np.iinfo(np.int64).max), starts)
+    again = np.sort(order[whole & (np.repeat(least, np.diff(np.append(starts, len(order)))) < doc)])
+    new = np.flatnonzero(np.append(True, (np.diff(again) > size) | (np.diff(owner[again]) > 0))[:len(again)])
+    begins, final = again[new], again[np.append(new[1:], len(again)) - 1] if len(again) else again
+    home = owner[begins]
+    shift = (ends - lengths)[home]
+    offsets = pa.array(np.searchsorted(home, np.arange(len(texts) + 1)).astype(np.int32))
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([pa.array(begins - shift), pa.array(final + size - shift)], ["start", "end"]))
+
+
 def shared_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     """Spans of documents (doc_id, text) covered by strings of `size` bytes that also start in a smaller doc_id.
 
@@ -187,14 +196,14 @@ def shared_strings(docs: DataFrame, size: int = 50) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("print")).where("doc_id is not null")
     groups = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP
     cores = docs.select("doc_id", "text").mapInArrow(_emit_cores(size, groups), "group int, docs array<long>, at array<int>, cores array<int>")
-    cores = cores.groupBy("group").applyInArrow(_shared_cores, "doc_id long, group int, cores array<int>, parts array<int>")
-    found = materialize(spark, cores, "cores").groupBy("doc_id").agg(F.collect_list(F.struct("group", "cores", "parts")).alias("found"))
+    cores = cores.groupBy("group").applyInArrow(_shared_cores, "doc_id long, core long, part int")
+    found = materialize(spark, cores, "cores").groupBy("doc_id").agg(F.collect_list(F.struct("core", "part")).alias("found"))
     stretches = docs.join(found.hint("merge"), "doc_id").mapInArrow(_stretches(size, groups), "doc_id long, print long, part int, at long, text binary")
     stretches = materialize(spark, stretches.withColumn("code", F.unhex(F.md5("text"))), "stretches")
 
     distinct = stretches.groupBy("part", "code", "text").agg(F.min("doc_id").alias("first"))
     shards = 1 + (stretches.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD
-    repeats = distinct.withColumn("shard", F.pmod(F.hash("part"), F.lit(shards))).select("shard", "code", "first", "text").groupBy("shard").applyInArrow(
+    repeats = distinct.withColumn("shard", F.pmod(F.hash("part"), F.lit(shards))).groupBy("shard").applyInArrow(
         _repeats(size), "code binary, first long, spans array<struct<start: long, end: long>>")
     repeats = materialize(spark, repeats, "repeats")
     places = stretches.select("doc_id", "print", "at", F.octet_length("text").cast("long").alias("length"), "code").join(repeats, "code")
