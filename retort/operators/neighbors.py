@@ -1,10 +1,11 @@
 """Exact nearest neighbours, pair distances and kernel-width selection on block pairs.
 
-Rows of both sides are hashed into blocks; every (query block, train block) cell
-is one cogrouped Arrow task that computes its distances in NumPy and reduces them
-on the spot (top-k per query, or running sums). Only those reductions leave the
-task, so memory per task is bounded by the block size, and the only pairs ever
-written are the k neighbours (or, for the explicit pair table, the pairs asked for).
+Rows of both sides are put into blocks; every pair of blocks that meets is one cogrouped
+task that computes its distances in NumPy and reduces them on the spot (top-k per query,
+or running sums). Only those reductions leave the task, so memory per task is bounded by
+the block size, and the only pairs ever written are the k neighbours (or, for the explicit
+pair table, the pairs asked for). Neighbour searches put rows that lie close together into
+one block and leave out the blocks that are too far away to matter.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retort.functions.columns import features_array
+from retort.operators.metric_cells import MetricCells, searchable
+from retort.session import materialize
 
 BLOCK_ROWS = 2048
 _CHUNK_CELLS = 4_000_000  # query rows x train rows x dims per NumPy chunk
@@ -87,6 +90,33 @@ def _gram_top(a, b, banned, qi, ti, k, top_of):
     return top_of(d, qi, ti, 0)
 
 
+def _meet(queries: DataFrame, cells: MetricCells, part_rows: int, search, schema: str) -> DataFrame:
+    """`search` over every part of the cells and the queries sent to it, `part_rows` queries at a time."""
+    place = ["_cell", "_part"]
+    turns = queries.groupBy(*place).agg(F.ceil(F.count("*") / part_rows).cast("int").alias("_turns"))
+    asking = queries.join(turns, place).withColumn("_turn", F.pmod(F.xxhash64("_id", F.lit(1)), F.col("_turns")).cast("int"))
+    turns = turns.select(*[F.col(c).alias(c) for c in turns.columns])  # its own column ids, for the cogroup
+    held = cells.rows.join(turns, place).withColumn("_turn", F.explode(F.sequence(F.lit(0), F.col("_turns") - 1)))
+    return asking.groupBy(*place, "_turn").cogroup(held.groupBy(*place, "_turn")).applyInPandas(search, schema)
+
+
+def _search_cells(q: DataFrame, cells: MetricCells, k: int, part_rows: int, search, schema: str, with_min_positive: bool) -> DataFrame:
+    """Candidates of every query: first from the part it lies in, then from all parts within reach of those."""
+    spark = q.sparkSession
+    q = materialize(spark, cells.home(q), "queries")
+    near = materialize(spark, _meet(q, cells, part_rows, search, schema), "near")
+    reach = F.when(F.count("*") >= k, F.max("distance")).otherwise(float("inf"))
+    if with_min_positive:
+        reach = F.greatest(reach, F.min("min_positive"))
+    asking = q.join(near.groupBy(F.col("query_id").alias("_id")).agg(reach.alias("_reach")), "_id", "left").fillna(float("inf"), "_reach")
+
+    def within(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = search(left, right)
+        return found[found["distance"] <= found["query_id"].map(left.groupby("_id")["_reach"].max())]
+
+    return near.unionByName(_meet(cells.within_reach(asking), cells, part_rows, within, schema))
+
+
 def knn_join(
     queries: DataFrame,
     train: DataFrame,
@@ -107,6 +137,10 @@ def knn_join(
     nor a train row of its own `group` (e.g. its fold) when group is given. With `masks`
     (one list of feature positions per model) every model's neighbours come from the same
     pass and a model_id column is added.
+
+    A train table of more than `block_rows` rows is put into cells; a query visits only those that
+    can hold one of its neighbours. Masked searches measure another distance per model and compare
+    all blocks. Rows with a missing or infinite feature have no neighbours and are none.
     """
     q = _prepare(queries, q_id, cols)
     t = _prepare(train, t_id, cols)
@@ -121,10 +155,9 @@ def knn_join(
         mask_mat = np.zeros((p_all, len(masks)))
         for mi, m in enumerate(masks):
             mask_mat[list(m), mi] = 1.0
-    n_q, n_t = q.count(), t.count()
-    bq, bt = _blocks(n_q, block_rows), _blocks(n_t, block_rows)
-    qr = _replicate(q, "_id", bq, bt, "_qb", "_tb")
-    tr = _replicate(t, "_id", bt, bq, "_tb", "_qb")
+    else:
+        q, t = searchable(q), searchable(t)
+    n_t = t.count()
 
     def top_of(d, qi, ti, model):
         pos = np.where((d > 0) & np.isfinite(d), d, np.inf).min(axis=1)
@@ -173,7 +206,13 @@ def knn_join(
         return pd.concat(outs, ignore_index=True)
 
     schema = "model_id int, query_id long, train_id long, distance double, min_positive double"
-    cand = qr.groupBy("_qb", "_tb").cogroup(tr.groupBy("_qb", "_tb")).applyInPandas(cell, schema)
+    if masks is None and n_t > block_rows:
+        cand = _search_cells(q, MetricCells(t, n_t, block_rows), k, block_rows, cell, schema, with_min_positive)
+    else:
+        bq, bt = _blocks(q.count(), block_rows), _blocks(n_t, block_rows)
+        qr = _replicate(q, "_id", bq, bt, "_qb", "_tb")
+        tr = _replicate(t, "_id", bt, bq, "_tb", "_qb")
+        cand = qr.groupBy("_qb", "_tb").cogroup(tr.groupBy("_qb", "_tb")).applyInPandas(cell, schema)
     w = Window.partitionBy("model_id", "query_id").orderBy("distance", "train_id")
     top = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     cols_out = (["model_id"] if masks is not None else []) + ["query_id", "rank", "train_id", "distance"]
