@@ -314,15 +314,3 @@ def path_fingerprint(atoms: DataFrame, bonds: DataFrame, mol: str, max_len: int
     labels = path_labels(atoms, bonds, mol, max_len)
     fp = labels.groupBy(mol).agg(F.array_sort(F.collect_set(F.pmod(F.xxhash64("label"), F.lit(bits)).cast("int"))).alias("bits"))
     return atoms.select(mol).distinct().join(fp, mol, "left").select(mol, F.coalesce(F.col("bits"), F.array().cast("array<int>")).alias("bits"))
-
-
-def graph_hash(atoms: DataFrame, bonds: DataFrame, mol: str, rounds: int = 6) -> DataFrame:
-    """An order-independent hash of a labelled graph (refined atom identifiers, sorted).
-
-    Isomorphic graphs always hash equal; it is not a canonical form, so distinct graphs
-    colliding is possible but unlikely.
-    """
-    ids = circular_ids(atoms, bonds, mol, rounds).where(F.col("r") == rounds)
-    n_b = bonds.groupBy(mol).agg(F.count(F.lit(1)).alias("_nb"))
-    h = ids.groupBy(mol).agg(F.array_sort(F.collect_list("ident")).alias("_ids"))
-    return h.join(n_b, mol, "left").select(mol, F.xxhash64(F.col("_ids"), F.coalesce("_nb", F.lit(0))).alias("graph_hash"))
