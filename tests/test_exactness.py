@@ -30,8 +30,7 @@ def test_bonds_of_large_records_round_trip(spark, tmp_path):
     bonds = spark.createDataFrame([(1, *p) for p in pairs], "mol long, src int, dst int, bond_order int")
     props = spark.createDataFrame([(1, {"boiling_point": "5.0"})], "mol long, props map<string,string>")
     path = sdf.write_sdf(atoms, bonds, props, "mol", str(tmp_path / "out"))
-    whole = spark.read.text(path, wholetext=True)
-    parsed = sdf.parse_records(sdf.split_records(whole).withColumn("record_id", F.lit(1)))
+    parsed = sdf.parse_records(sdf.read_sdf(spark, path).withColumn("record_id", F.lit(1)))
     read = sdf.bonds_table(parsed).orderBy("bond_idx").collect()
     assert [(r.src, r.dst, r.bond_order) for r in read] == pairs
 

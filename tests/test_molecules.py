@@ -102,5 +102,5 @@ def test_written_records_read_back(spark, tmp_path):
     bonds = spark.createDataFrame([(7, 1, 2, 1)], "id long, src int, dst int, bond_order int")
     props = spark.createDataFrame([(7, {"boiling_point": "61.2"})], "id long, props map<string,string>")
     path = sdf.write_sdf(atoms, bonds, props, "id", str(tmp_path / "records"))
-    records = sdf.split_records(spark.read.text(path, wholetext=True)).selectExpr("7L AS id", "record")
+    records = sdf.read_sdf(spark, path).selectExpr("7L AS id", "record")
     assert sorted(sdf.atoms_table(sdf.parse_records(records, "id"), "id").collect()) == sorted(atoms.collect())
