@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token files of the mix; returns where each document lies in them."""
-    return tokens.encoded_documents(spark, docs)
+    """Token files that follow the order of the mix; returns where each document lies in them."""
+    return tokens.encoded_documents(spark, docs, by_id=False)
 
 
 STAGES = [

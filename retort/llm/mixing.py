@@ -7,12 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retort.llm.columns import words_of
+from retort.llm.columns import free_name, words_of
 from retort.session import materialize
 from retort.sources.tables import read_table
 
-TICKS = 4096  # steps of virtual time up to 1, when every source has given its target
-
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> DataFrame:
     """Adds `target` to one row per source (source, source_size: words).
@@ -33,9 +31,41 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (1, 2, 3), most: i
     return rows.select("source", "source_size", F.least("limit", F.col("weight") * F.max("level").over(everything)).alias("target"))
 
 
-def _tick(time: Column) -> Column:
-    """A step number that grows with virtual time: even steps up to 2, then ever longer ones."""
-    return F.when(time <= 2, F.ceil(time * TICKS)).otherwise(F.ceil(2 * TICKS + 64 * F.log2(time / 2))).cast("long")
+def _mix(rows: DataFrame, weights: Sequence[int], most: int, seed: int) -> DataFrame:
+    """The mix of `rows` (row: unique number, doc_id, source, size), with `finish`: the times of the copies that enter."""
+    spark = rows.sparkSession
+    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    rows = materialize(spark, rows.select("row", "doc_id", "source", "size", order.alias("order"), F.shiftrightunsigned(order, 52).alias("part")), "sizes")
+
+    # running totals: within a part of the queue, plus all parts before it
+    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
+    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
+    parts = parts.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.source", "part", "before", "source_size", "target")
+    queue = Window.partitionBy("r.source", "r.part").orderBy("order", "doc_id", "size", "row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.alias("r").join(parts.alias("p"), F.expr("r.source <=> p.source AND r.part = p.part")).select(
+        "row", "order", "doc_id", "size", "source_size", "target", (F.col("before") + F.sum("size").over(queue)).alias("reached"))
+    times = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda turn: (turn * F.col("source_size") + F.col("reached")) / F.col("target"))
+    rows = materialize(spark, rows.withColumn("finish", F.when(F.col("size") > 0, times).otherwise(F.array().cast("array<double>"))), "queue")
+
+    # all copies in one line by finish time, cut before the first that no longer fits the budget
+    place = ["time", "order", "row"]
+    line = rows.select(F.explode("finish").alias("time"), "order", "row", "size").repartitionByRange(*place)
+    line = materialize(spark, line.withColumn("range", F.spark_partition_id()), "line")
+    ranges = line.groupBy("range").agg(F.sum("size").alias("words")).withColumn("filled", F.sum("words").over(Window.orderBy("range")))
+    budget = rows.agg(F.sum("size").alias("budget"))
+    full = ranges.join(budget, F.col("filled") > F.col("budget")).orderBy("range").limit(1)
+    last = line.join(F.broadcast(full), "range").withColumn("filled", F.col("filled") - F.col("words") + F.sum("size").over(Window.orderBy(*place)))
+    cut = last.where("filled > budget").agg(F.min(F.struct(*place)).alias("cut")).first()["cut"]
+    if cut is None:
+        return rows
+    end = F.struct(*[F.lit(cut[c]).alias(c) for c in place])
+    return rows.withColumn("finish", F.filter("finish", lambda time: F.struct(time.alias("time"), "order", "row") < end))
+
+
+def _sized(docs: DataFrame, row: Column) -> DataFrame:
+    return docs.select(row.alias("row"), "doc_id", F.col("source").cast("string").alias("source"), F.size(words_of(F.col("text"))).cast("long").alias("size"))
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
@@ -44,41 +74,25 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
     Returns per row doc_id, size (words), source_size, target (words, its source's), copies (0 to
     `most`) and taken (size x copies). Documents queue within their source in an order shuffled by
     a hash of doc_id, up to `most` times over. A copy's virtual finish time is its source's words
-    up to its end divided by the source's target; copies enter by that time until the total budget
-    (the sum of all sizes) is full. The same rows and seed give the same mix. A null or blank
-    text has size 0 and does not enter; an empty table gives an empty result.
+    up to its end divided by the source's target; copies enter by that time until the next one
+    would exceed the total budget (the sum of all sizes). The same table and seed give the same mix. A
+    null or blank text has size 0 and does not enter; an empty table gives an empty result.
     """
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = materialize(docs.sparkSession, docs.select(
-        "doc_id", F.col("source").cast("string").alias("source"), F.size(words_of(F.col("text"))).cast("long").alias("size"),
-        order.alias("order"), F.shiftrightunsigned(order, 52).alias("part")), "sizes")
+    copies = F.size("finish")
+    return _mix(_sized(docs, F.monotonically_increasing_id()), weights, most, seed).select(
+        "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
-    # running totals: within a part of the queue, plus all parts before it
-    parts = rows.groupBy("source", "part").agg(F.sum("size").alias("words"))
-    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.withColumn("before", F.coalesce(F.sum("words").over(before), F.lit(0)))
-    targets = source_targets(parts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, most)
-    parts = parts.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select("p.source", "part", "before", "source_size", "target")
-    queue = Window.partitionBy("r.source", "r.part").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.alias("r").join(parts.alias("p"), F.expr("r.source <=> p.source AND r.part = p.part")).select(
-        "doc_id", "size", "source_size", "target", (F.col("before") + F.sum("size").over(queue)).alias("reached"))
-    ticks = F.transform(F.sequence(F.lit(0), F.lit(most - 1)), lambda turn: _tick((turn * F.col("source_size") + F.col("reached")) / F.col("target")))
-    rows = materialize(docs.sparkSession, rows.withColumn("ticks", F.when(F.col("size") > 0, ticks).otherwise(F.array().cast("array<long>"))), "queue")
-
-    # the last step at which everything that has finished still fits the budget
-    steps = rows.select("size", F.explode("ticks").alias("tick")).groupBy("tick").agg(F.sum("size").alias("words"))
-    filled = steps.select("tick", F.sum("words").over(Window.orderBy("tick")).alias("filled"))
-    budget = targets.agg(F.sum("source_size").alias("budget"))
-    last = filled.crossJoin(budget).where("filled <= budget").agg(F.coalesce(F.max("tick"), F.lit(0)).alias("last")).first()["last"]
-    copies = F.size(F.filter("ticks", lambda tick: tick <= last))
-    return rows.select("doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
-
-
-def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3) -> DataFrame:
-    """The documents of the mix, each as often as it enters; rows that share a doc_id enter alike."""
-    copies = mix_sources(docs, weights, most).groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    chosen = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(copies["_id"]))
-    return chosen.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+
+def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
+    """The documents of the mix, each row as often as it enters, sorted by finish time.
+
+    Any stretch of the result holds the sources in about their target shares, and the copies of a
+    document lie far apart. Rows are told apart by their place, so ids may be null or repeated.
+    """
+    row, time = free_name(docs, "_row"), free_name(docs, "_time")
+    rows = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    mix = _mix(_sized(rows, F.col(row)), weights, most, seed).select(F.col("row").alias(row), F.explode("finish").alias(time))
+    return rows.join(mix, row).repartitionByRange(time, row).sortWithinPartitions(time, row).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retort.llm.columns import free_name
 from retort.llm.components import LINK_SCHEMA, connected_components, union_find
 from retort.llm.shingles import mix, shingle_sets, slices
 from retort.llm.superminhash import bands, signatures
@@ -135,9 +136,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest doc_id stays, whole."""
-    kept = near_duplicates(docs, percent).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates(["doc_id"])
+    """The documents without near copies: of each group the one with the smallest doc_id stays, whole.
+
+    Only texts decide: rows without a doc_id, or with the same one, are documents of their own. A
+    null or blank text has no copies and stays. An empty table stays empty.
+    """
+    row = free_name(docs, "_row")
+    rows = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
+    kept = groups.join(rows.select(row, place.alias("place")), row).groupBy("group").agg(F.min("place")["row"].alias(row))
+    return rows.join(kept, row, "left_semi").drop(row)
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ _ENCODERS: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes whole texts through a cache of words, for tokenizers that never join across white space."""
+    """Encodes whole texts, through a cache of words if the tokenizer never joins across white space."""
 
     def __init__(self, definition: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,6 +42,14 @@ class WordEncoder:
         self.plain = all(self.tokenizer.encode(w, add_special_tokens=False).ids == self._plain(w)
                          for w in ("a", "word", "internationalization", "garçon", _SMALL[::-1]))
 
+        # which short cuts give the ids of the whole text
+        self.by_word = self._whole("Two words, 2") == [i for w in ("Two", "words,", "2") for i in self._whole(w)]
+        self.parted = all(self._whole("word" + mark) == self._whole("word") + self._whole(mark) for mark in _ENDING)
+        self.caseless = all(self._whole(w) == self._whole(w.lower()) for w in ("Word", "WORD", "ÀÉ", "ØÞ"))
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _plain(self, word: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.spelling))]
 
@@ -59,12 +67,16 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts, each text followed by `end`, and the number of ids per text."""
+        if not self.by_word:
+            found = self.tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)
+            counts = np.array([len(e.ids) + 1 for e in found], np.int64)
+            return np.fromiter(chain.from_iterable((*e.ids, end) for e in found), self.dtype, int(counts.sum())), counts
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
         # a word of letters and closing marks is looked up in two parts, as far fewer parts differ
         stem = pc.utf8_rtrim(words.dictionary, _ENDING)
-        parted = pc.match_substring_regex(stem, _LETTERS)
-        stems = pc.if_else(parted, pc.utf8_lower(stem), words.dictionary).dictionary_encode()
+        parted = pc.and_(pc.match_substring_regex(stem, _LETTERS), self.parted)
+        stems = pc.if_else(parted, pc.utf8_lower(stem) if self.caseless else stem, words.dictionary).dictionary_encode()
         marks = pc.if_else(parted, pc.replace_substring_regex(words.dictionary, "^[A-Za-zÀ-ÖØ-öø-ÿ]+", ""), "").dictionary_encode()
         ids = [*self._ids(stems.dictionary), *self._ids(marks.dictionary), [end], []]
         length = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -136,20 +148,22 @@ class TokenFile:
         return np.concatenate(found) if len(found) > 1 else found[0]
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 1) -> None:
+def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 1, by_id: bool = True) -> None:
     """Encode whole texts (doc_id, text) and write them to a new folder, in ascending doc_id order.
 
-    Each range of ids gives one Arrow file of fixed-size-list batches: `tokens` holds sequences of
+    Without `by_id`, every partition of `docs` is written in the order it has, such as that of a mix.
+    Each range of ids or partition gives one Arrow file of fixed-size-list batches: `tokens` holds sequences of
     2048 ids that run on over document borders, `mask` is false only where the file's last
     sequence is padded. `index`, a Parquet table beside them, says where each document lies. Every
     document ends with the id `end`; a null or empty text is that id alone. Documents without an
     id come first, rows with equal ids follow one another. An empty table writes an empty index.
-    `tokenizer` is a definition file for the tokenizers library that splits at white space.
+    `tokenizer` is a definition file for the tokenizers library; those that split at white space are fastest.
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    if by_id:
+        rows = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     rows.mapInArrow(_write(definition, f"{folder}/tokens", end), INDEX_SCHEMA).write.parquet(f"{folder}/index")
 
 
@@ -178,10 +192,10 @@ def read_checksums(spark: SparkSession, folder: str) -> DataFrame:
         _checksums(f"{folder}/tokens"), "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
-def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+def encoded_documents(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None, by_id: bool = True) -> DataFrame:
     """Write the documents as token files under the checkpoint folder and list what the files hold."""
     folder = scratch_path(spark, "tokens")
-    write_tokens(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    write_tokens(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), by_id=by_id)
     return read_checksums(spark, folder)
 
 
