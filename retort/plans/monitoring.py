@@ -1,6 +1,6 @@
 """Process monitoring: per-unit one-class models of normal operation that raise alarms
-(fault detection), and per-fault classifiers that name the separating sensors
-(fault diagnosis).
+(fault detection), and trees that name the sensors which separate a fault from it
+(fault diagnosis and the fault report).
 
 Normal rows of a unit are its readings inside logged 'normal' periods, or its first
 30% of ticks when it has none. Every unit gets its own standardization, kernel width
@@ -15,13 +15,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retort.functions.columns import all_finite, features_array, finite_or_null
 from retort.operators import series
+from retort.operators.grouped_trees import tree_importances
 from retort.operators.kernels import (
     LANDMARKS,
     dot_array,
@@ -33,8 +32,8 @@ from retort.operators.kernels import (
     variance_gamma,
 )
 from retort.operators.neighbors import GAMMAS
-from retort.plans.material_design import _parallel
 from retort.plans.plant import UNIT, fault_periods, readings
+from retort.session import materialize, scratch_path
 from retort.sources.tables import SENSORS
 
 NU = 0.003
@@ -118,55 +117,79 @@ def _raw_scores(zx: DataFrame, model: DataFrame) -> DataFrame:
 
 def score_readings(r: DataFrame, model: DataFrame) -> DataFrame:
     """reading_id, unit_id, tick, score, alarm; score is null when a sensor value is missing."""
-    stats = model.select(UNIT, *[f"m_{c}" for c in SENSORS], *[f"s_{c}" for c in SENSORS])
-    z = _z(r.select("reading_id", UNIT, "tick", *SENSORS), stats)
-    zx = z.select("reading_id", UNIT, "tick", F.when(all_finite(SENSORS), features_array(SENSORS)).alias("_x"))
-    raw = _raw_scores(zx, model)
-    rho = model.select(UNIT, "rho")
-    out = raw.join(rho, UNIT, "left").withColumn("score", F.col("raw") - F.col("rho"))
+    joined = r.select("reading_id", UNIT, "tick", *SENSORS).join(model, UNIT, "left")
+    scaled = F.array(*[(F.col(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0)) for c in SENSORS])
+    known = all_finite(SENSORS) & F.col("gamma").isNotNull()
+    x = joined.select("reading_id", UNIT, "tick", "gamma", "_lm", "a", "rho", F.when(known, scaled).alias("_x"))
+    raw = dot_array(kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma")), F.col("a"))
+    out = x.withColumn("score", F.when(F.col("_x").isNotNull(), raw) - F.col("rho"))
     return out.select("reading_id", UNIT, "tick", "score", (F.col("score") < 0).alias("alarm"))
 
 
 def fault_detect(spark: SparkSession, folder: str, nu: float = NU) -> DataFrame:
     """Alarms from per-unit one-class models of normal operation, for every reading."""
-    r = readings(spark, folder)
-    model = fit_fault_models(r, fault_periods(spark, folder), nu).cache()
-    return score_readings(r, model)
+    r = materialize(spark, readings(spark, folder), "readings")
+    return score_readings(r, materialize(spark, fit_fault_models(r, fault_periods(spark, folder), nu), "fault-models"))
 
 
 # ---------------------------------------------------------------- diagnosis
 
-def _classifier(method: str, seed: int = 0):
-    if method == "forest":
-        return RandomForestClassifier(labelCol="_y", featuresCol="features", numTrees=100, maxDepth=10, seed=seed)
-    return DecisionTreeClassifier(labelCol="_y", featuresCol="features", maxDepth=5, minInstancesPerNode=3, seed=seed)
+def _logged(periods: DataFrame) -> DataFrame:
+    return periods.where(F.col("kind") == "fault").select("log_id", UNIT, "fault_code", "started_at", "ended_at")
+
+
+def _during(r: DataFrame, faults: DataFrame) -> DataFrame:
+    """Every fault's readings: those of its unit from its start to its end, if it has one."""
+    span = faults.select("log_id", F.col(UNIT).alias("_u"), F.col("started_at").alias("_from"), F.col("ended_at").alias("_to"))
+    inside = (F.col(UNIT) == F.col("_u")) & (F.col("ts") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("ts") <= F.col("_to")))
+    return r.join(span, inside).drop("_u", "_to")
+
+
+def _separating(positive: DataFrame, normal: DataFrame, faults: DataFrame, trees: int) -> DataFrame:
+    """(log_id, sensor, importance, rank) of all sensors, from `positive` (log_id, sensors) against the unit's `normal` readings."""
+    values = [finite_or_null(c).alias(c) for c in SENSORS]
+    against = normal.join(faults.select("log_id", UNIT), UNIT).select("log_id", *values, F.lit(0).alias("_y"))
+    found = tree_importances(positive.select("log_id", *values, F.lit(1).alias("_y")).unionByName(against), "log_id", SENSORS, "_y", trees=trees)
+    sensors = faults.select("log_id", F.explode(F.lit(SENSORS)).alias("sensor"))
+    rows = sensors.join(found.withColumnRenamed("feature", "sensor"), ["log_id", "sensor"], "left").fillna(0.0, "importance")
+    rank = F.row_number().over(Window.partitionBy("log_id").orderBy(F.col("importance").desc(), "sensor"))
+    return rows.select("log_id", "sensor", "importance", rank.alias("rank"))
 
 
 def fault_diagnose(spark: SparkSession, folder: str, method: str = "tree") -> DataFrame:
-    """Sensor importances separating each logged fault period from its unit's normal periods."""
-    r = readings(spark, folder)
+    """Sensor importances separating each logged fault period from its unit's normal periods.
+
+    `method` is 'tree' or 'forest' (50 trees). The trees of all faults grow together.
+    """
+    r = materialize(spark, readings(spark, folder), "readings")
+    periods = fault_periods(spark, folder)
+    faults = _logged(periods)
+    during = materialize(spark, _during(r, faults), "fault-readings")
+    normal = _during(r, periods.where(F.col("kind") == "normal")).select("reading_id").distinct()
+    normal = normal.join(during, "reading_id", "left_anti")
+    return _separating(during, r.join(normal, "reading_id", "left_semi"), faults, 50 if method == "forest" else 1)
+
+
+def fault_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """One line per logged fault: when the alarms noticed it, how late, and which sensor explains it.
+
+    The alarm of every reading is written to `alarms` and the report to `report`, both in `out_dir`
+    (a new folder if it isn't given). A fault without alarms has no delay and no sensor.
+    """
+    out = out_dir or scratch_path(spark, "fault-report")
+    r = materialize(spark, readings(spark, folder), "readings")
     periods = fault_periods(spark, folder)
-    faults = periods.where(F.col("kind") == "fault").select("log_id", F.col(UNIT).alias("_u"), "started_at", "ended_at")
-    normal = periods.where(F.col("kind") == "normal").select(F.col(UNIT).alias("_nu"), F.col("started_at").alias("_ns"), F.col("ended_at").alias("_ne"))
-    x = r.select("reading_id", UNIT, "ts", *[finite_or_null(c).alias(c) for c in SENSORS])
-    in_fault = x.join(faults, (F.col(UNIT) == F.col("_u")) & (F.col("ts") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("ts") <= F.col("ended_at"))))
-    fault_rows = in_fault.select("log_id", "reading_id", *SENSORS, F.lit(1.0).alias("_y"))
-    normal_ids = x.join(normal, (F.col(UNIT) == F.col("_nu")) & (F.col("ts") >= F.col("_ns")) & (F.col("_ne").isNull() | (F.col("ts") <= F.col("_ne")))).select("reading_id").distinct()
-    normal_rows = x.join(normal_ids, "reading_id", "left_semi").join(faults.select("log_id", F.col("_u").alias(UNIT)), UNIT).join(fault_rows.select("reading_id").distinct(), "reading_id", "left_anti")
-    labelled = fault_rows.unionByName(normal_rows.select("log_id", "reading_id", *SENSORS, F.lit(0.0).alias("_y")))
-    data = VectorAssembler(inputCols=SENSORS, outputCol="features", handleInvalid="skip").transform(labelled).select("log_id", "features", "_y").cache()
-    logs = [row["log_id"] for row in faults.select("log_id").distinct().collect()]
-
-    def one(log_id):
-        part = data.where(F.col("log_id") == log_id)
-        if part.select("_y").distinct().count() < 2:
-            return log_id, np.zeros(len(SENSORS))
-        return log_id, _classifier(method).fit(part).featureImportances.toArray()
-
-    rows = []
-    for log_id, imp in _parallel(one, logs):
-        order = sorted(range(len(SENSORS)), key=lambda j: (-imp[j], j))
-        rank = {j: i + 1 for i, j in enumerate(order)}
-        rows += [(int(log_id), SENSORS[j], float(imp[j]), rank[j]) for j in range(len(SENSORS))]
-    data.unpersist()
-    return spark.createDataFrame(rows, "log_id bigint, sensor string, importance double, rank int")
+    score_readings(r, materialize(spark, fit_fault_models(r, periods), "fault-models")).write.parquet(f"{out}/alarms")
+    alarms = spark.read.parquet(f"{out}/alarms").select("reading_id", "alarm")
+
+    faults = materialize(spark, _logged(periods), "faults")
+    during = materialize(spark, _during(r, faults).join(alarms, "reading_id"), "fault-readings")
+    first = F.min(F.when(F.col("alarm"), F.col("ts")))
+    counts = during.groupBy("log_id").agg(F.count("*").alias("n_readings"), F.count_if("alarm").alias("n_alarms"), first.alias("first_alarm_at"))
+    normal = r.join(normal_flags(r, periods).where("is_normal"), "reading_id", "left_semi")
+    noticed = faults.join(counts.where("n_alarms > 0"), "log_id", "left_semi")
+    top = _separating(during.where("alarm"), normal, noticed, 1).where("rank = 1").select("log_id", F.col("sensor").alias("top_sensor"))
+    delay = F.unix_micros(F.col("first_alarm_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
+    report = faults.join(counts, "log_id", "left").join(top, "log_id", "left").fillna(0, ["n_readings", "n_alarms"])
+    report.select("log_id", UNIT, "fault_code", "started_at", "n_readings", "n_alarms", "first_alarm_at", (delay / 1e6).alias("delay_s"), "top_sensor").write.parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
