@@ -104,3 +104,15 @@ def test_written_records_read_back(spark, tmp_path):
     path = sdf.write_sdf(atoms, bonds, props, "id", str(tmp_path / "records"))
     records = sdf.read_sdf(spark, path).selectExpr("7L AS id", "record")
     assert sorted(sdf.atoms_table(sdf.parse_records(records, "id"), "id").collect()) == sorted(atoms.collect())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _parsed(spark):
+    return mol.parse_smiles(spark.createDataFrame([(1, "CC(=O)c1ccccc1"), (2, "[NH4+].[Cl-]")], "id long, smiles string"), "id")[2:]
+
+
+def test_bonds_are_found_without_broadcasting_atoms(spark):
+    assert "Broadcast" not in _plan(_parsed(spark)[1])
