@@ -116,3 +116,7 @@ def _parsed(spark):
 
 def test_bonds_are_found_without_broadcasting_atoms(spark):
     assert "Broadcast" not in _plan(_parsed(spark)[1])
+
+
+def test_descriptors_broadcast_no_atoms(spark):
+    assert "Broadcast" not in _plan(mol.descriptors(*_parsed(spark), "id"))
