@@ -120,3 +120,7 @@ def test_bonds_are_found_without_broadcasting_atoms(spark):
 
 def test_descriptors_broadcast_no_atoms(spark):
     assert "Broadcast" not in _plan(mol.descriptors(*_parsed(spark), "id"))
+
+
+def test_path_fingerprints_broadcast_no_paths(spark):
+    assert "Broadcast" not in _plan(mol.path_fingerprint(*_parsed(spark), "id"))
