@@ -122,5 +122,9 @@ def test_descriptors_broadcast_no_atoms(spark):
     assert "Broadcast" not in _plan(mol.descriptors(*_parsed(spark), "id"))
 
 
+def test_circular_fingerprints_broadcast_no_atoms(spark):
+    assert "Broadcast" not in _plan(mol.circular_fingerprint(*_parsed(spark), "id"))
+
+
 def test_path_fingerprints_broadcast_no_paths(spark):
     assert "Broadcast" not in _plan(mol.path_fingerprint(*_parsed(spark), "id"))
