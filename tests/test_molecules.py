@@ -128,3 +128,8 @@ def test_circular_fingerprints_broadcast_no_atoms(spark):
 
 def test_path_fingerprints_broadcast_no_paths(spark):
     assert "Broadcast" not in _plan(mol.path_fingerprint(*_parsed(spark), "id"))
+
+
+def test_atoms_of_records_broadcast_no_charges(spark):
+    records = sdf.parse_records(spark.createDataFrame([(1, "")], "record_id long, record string"), "record_id", "record")
+    assert "Broadcast" not in _plan(sdf.atoms_table(records))
