@@ -203,12 +203,20 @@ def sensor_result(spark: SparkSession, store: str, preds: str, method: str = "pl
 TABLE_GLOB = "plant_readings.parquet"
 
 
+def _table(folder: str) -> str:
+    """The plant_readings table of `folder`, as a pattern: a stream takes a single file only from one.
+
+    It matches the table whether that is one Parquet file or a folder of them.
+    """
+    return f"{folder.rstrip('/')}/plant_readings.{{parquet}}"
+
+
 def ingest_plant_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the plant_readings table of `folder` into a deduplicated store and read it back."""
     from retort.session import scratch_path
 
     work = scratch_path(spark, "ingest_plant_readings")
-    return read_store(spark, ingest(spark, folder, f"{work}/readings", f"{work}/checkpoint", glob=TABLE_GLOB))
+    return read_store(spark, ingest(spark, _table(folder), f"{work}/readings", f"{work}/checkpoint"))
 
 
 def stream_fault_detect(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from retort.plans import adaptive, monitoring, plant
+from retort.sources.tables import SENSORS
 from retort.streaming import plant_stream
 
 
@@ -67,3 +68,26 @@ def test_stream_alarms_equal_batch(spark, sf0001, landing):
     got = spark.read.parquet(out)
     assert got.count() == got.select("reading_id").distinct().count()
     _same(got, monitoring.score_readings(r, models), ["reading_id"], ["score", "alarm"])
+
+
+@pytest.fixture
+def readings_folder(spark, tmp_path):
+    """A folder whose plant_readings table is a folder of several files; the readings are made up for the test."""
+    values = [f"CAST(id % {7 + i} AS DOUBLE) AS {c}" for i, c in enumerate(SENSORS)]
+    rows = spark.range(120).selectExpr(
+        "id AS reading_id", "'P' AS plant", "id % 2 AS unit_id", "id DIV 2 AS tick", "timestampadd(MINUTE, id, TIMESTAMP_NTZ'2026-01-01 00:00:00') AS ts",
+        "timestampadd(MINUTE, id + 1, TIMESTAMP_NTZ'2026-01-01 00:00:00') AS received_at", *values, "CAST(id % 5 AS DOUBLE) AS y", "'GOOD' AS quality")
+    rows.repartition(3).write.parquet(str(tmp_path / "plant_readings.parquet"))
+    log = "log_id long, plant string, unit_id long, kind string, fault_code string, started_at timestamp_ntz, ended_at timestamp_ntz, note string"
+    spark.createDataFrame([], log).write.parquet(str(tmp_path / "fault_log.parquet"))
+    return str(tmp_path)
+
+
+def test_ingest_reads_a_table_of_several_files(spark, readings_folder):
+    assert sorted(r.reading_id for r in plant_stream.ingest_plant_readings(spark, readings_folder).collect()) == list(range(120))
+
+
+def test_ingest_reads_a_table_of_one_file(spark, readings_folder, tmp_path):
+    (tmp_path / "one").mkdir()
+    pq.write_table(pq.read_table(os.path.join(readings_folder, "plant_readings.parquet")), tmp_path / "one" / "plant_readings.parquet", coerce_timestamps="us")
+    assert sorted(r.reading_id for r in plant_stream.ingest_plant_readings(spark, str(tmp_path / "one")).collect()) == list(range(120))
