@@ -227,7 +227,7 @@ def stream_fault_detect(spark: SparkSession, folder: str) -> DataFrame:
 
     models = fit_fault_models(readings(spark, folder), fault_periods(spark, folder)).cache()
     work = scratch_path(spark, "stream_fault_detect")
-    out = stream_alarms(spark, folder, models, f"{work}/alarms", f"{work}/checkpoint", glob=TABLE_GLOB)
+    out = stream_alarms(spark, _table(folder), models, f"{work}/alarms", f"{work}/checkpoint")
     return spark.read.parquet(out)
 
 

@@ -91,3 +91,7 @@ def test_ingest_reads_a_table_of_one_file(spark, readings_folder, tmp_path):
     (tmp_path / "one").mkdir()
     pq.write_table(pq.read_table(os.path.join(readings_folder, "plant_readings.parquet")), tmp_path / "one" / "plant_readings.parquet", coerce_timestamps="us")
     assert sorted(r.reading_id for r in plant_stream.ingest_plant_readings(spark, str(tmp_path / "one")).collect()) == list(range(120))
+
+
+def test_alarms_of_a_table_of_several_files(spark, readings_folder):
+    assert sorted(r.reading_id for r in plant_stream.stream_fault_detect(spark, readings_folder).collect()) == list(range(120))
