@@ -200,9 +200,6 @@ def sensor_result(spark: SparkSession, store: str, preds: str, method: str = "pl
 
 # ---------------------------------------------------------------- jobs over a table folder
 
-TABLE_GLOB = "plant_readings.parquet"
-
-
 def _table(folder: str) -> str:
     """The plant_readings table of `folder`, as a pattern: a stream takes a single file only from one.
 
@@ -236,5 +233,5 @@ def stream_soft_sensor(spark: SparkSession, folder: str, method: str = "pls") ->
     from retort.session import scratch_path
 
     work = scratch_path(spark, "stream_soft_sensor")
-    store, preds = stream_sensor(spark, folder, work, method, glob=TABLE_GLOB)
+    store, preds = stream_sensor(spark, _table(folder), work, method)
     return sensor_result(spark, store, preds, method)

@@ -95,3 +95,7 @@ def test_ingest_reads_a_table_of_one_file(spark, readings_folder, tmp_path):
 
 def test_alarms_of_a_table_of_several_files(spark, readings_folder):
     assert sorted(r.reading_id for r in plant_stream.stream_fault_detect(spark, readings_folder).collect()) == list(range(120))
+
+
+def test_soft_sensor_of_a_table_of_several_files(spark, readings_folder):
+    assert sorted(r.reading_id for r in plant_stream.stream_soft_sensor(spark, readings_folder).collect()) == list(range(120))
