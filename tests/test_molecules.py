@@ -133,3 +133,9 @@ def test_path_fingerprints_broadcast_no_paths(spark):
 def test_atoms_of_records_broadcast_no_charges(spark):
     records = sdf.parse_records(spark.createDataFrame([(1, "")], "record_id long, record string"), "record_id", "record")
     assert "Broadcast" not in _plan(sdf.atoms_table(records))
+
+
+def test_path_labels_need_no_join(spark):
+    labels = mol.path_labels(*_parsed(spark), "id", max_len=3)
+    assert "Join" not in _plan(labels)
+    assert {r.label for r in labels.where("id = 1").collect()} >= {"C|2.0|O", "C|1.0|C|2.0|O", "C|1.5|C|1.5|C|1.5|C"}
