@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from retort.operators.neighbors import knn_join
 from retort.plans import material_domain
 from retort.plans.materials import ID, TARGET
 from retort.sources.tables import ELEMENTS
@@ -37,3 +38,21 @@ def test_standardized_rows_are_read_not_computed_again(spark):
     _, rows = _materials(spark)
     z = material_domain.standardized(rows, rows.where(F.col(TARGET).isNotNull()), ELEMENTS)
     assert len(z.inputFiles()) > 0
+
+
+def test_masked_neighbours_are_the_same_in_cells(spark):
+    _, rows = _materials(spark)
+    masks = [[0, 3, 5], [1, 2, 7, 8]]
+    search = lambda **how: knn_join(rows, rows, ID, ID, ELEMENTS[:9], 4, masks=masks, **how).toPandas().sort_values(["model_id", "query_id", "rank"], ignore_index=True)
+    pd.testing.assert_frame_equal(search(block_rows=10), search())
+
+
+def test_masked_searches_leave_out_far_rows(spark, monkeypatch):
+    compared = []
+    from retort.operators import neighbors
+
+    search_cells = neighbors._search_cells
+    monkeypatch.setattr(neighbors, "_search_cells", lambda *a: compared.append(1) or search_cells(*a))
+    _, rows = _materials(spark)
+    knn_join(rows, rows, ID, ID, ELEMENTS[:4], 3, masks=[[0, 1], [2, 3]], block_rows=20)
+    assert len(compared) == 2
