@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retort.llm.columns import free_name, words_of
+from retort.llm.numbering import with_row_number
 from retort.session import materialize
 from retort.sources.tables import read_table
 
@@ -83,14 +84,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int =
         "doc_id", "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken"))
 
 
-def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 0, stored: bool = False) -> DataFrame:
     """The documents of the mix, each row as often as it enters, sorted by finish time.
 
     Any stretch of the result holds the sources in about their target shares, and the copies of a
-    document lie far apart. Rows are told apart by their place, so ids may be null or repeated.
+    document lie far apart. Rows are told apart by their place, so ids may be null or repeated. With
+    `stored`, `docs` is a Parquet table just as it was read, and needs no copy for that.
     """
     row, time = free_name(docs, "_row"), free_name(docs, "_time")
-    rows = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    rows = with_row_number(docs, row, stored)
     mix = _mix(_sized(rows, F.col(row)), weights, most, seed).select(F.col("row").alias(row), F.explode("finish").alias(time))
     return rows.join(mix, row).repartitionByRange(time, row).sortWithinPartitions(time, row).select(*[F.col(f"`{c}`") for c in docs.columns])
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from retort.llm.columns import free_name
 from retort.llm.components import LINK_SCHEMA, connected_components, union_find
+from retort.llm.numbering import with_row_number
 from retort.llm.shingles import mix, shingle_sets, slices
 from retort.llm.superminhash import bands, signatures
 from retort.session import materialize
@@ -135,14 +136,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5) -> DataFr
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, percent: int = 80, stored: bool = False) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest doc_id stays, whole.
 
     Only texts decide: rows without a doc_id, or with the same one, are documents of their own. A
-    null or blank text has no copies and stays. An empty table stays empty.
+    null or blank text has no copies and stays. An empty table stays empty. With `stored`, `docs` is a
+    Parquet table just as it was read, and needs no copy to tell its rows apart.
     """
     row = free_name(docs, "_row")
-    rows = materialize(docs.sparkSession, docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    rows = with_row_number(docs, row, stored)
     groups = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), percent).select(F.col("doc_id").alias(row), F.col("component_id").alias("group"))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(row).alias("row"))
     kept = groups.join(rows.select(row, place.alias("place")), row).groupBy("group").agg(F.min("place")["row"].alias(row))

@@ -10,6 +10,22 @@ from pyspark.sql import functions as F
 from retort.session import materialize
 
 
+def with_row_number(docs: DataFrame, name: str, stored: bool = False) -> DataFrame:
+    """The table with `name`, a number that no other row has and that every later use of the result sees.
+
+    With `stored`, `docs` is a Parquet table just as it was read: rows are numbered by their place in
+    its files. Any other table is written first, as its rows may come in another order next time.
+    """
+    spark = docs.sparkSession
+    if not stored:
+        return materialize(spark, docs.withColumn(name, F.monotonically_increasing_id()), "rows")
+    paths = sorted(r["path"] for r in docs.select(F.col("_metadata.file_path").alias("path")).distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "_file long, _path string")
+    rows = docs.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias("_index"))
+    place = F.shiftleft("_file", 40) + F.col("_index")
+    return rows.join(F.broadcast(files), "_path").select(*[F.col(f"`{c}`") for c in docs.columns], place.alias(name))
+
+
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The rows with `position`, their 0-based place by `order` among rows of equal `keys`, `group` and `group_size`.
 

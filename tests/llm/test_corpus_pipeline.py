@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from retort.llm import mixing, near_duplicates, tokens
+from retort.llm import mixing, near_duplicates, numbering, tokens
 
 SCHEMA = "doc_id long, text string, source string, _copies int, _row string"
 
@@ -69,6 +69,18 @@ def test_texts_without_an_id_or_with_the_same_one_are_documents_of_their_own(spa
     assert sorted(map(str, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(str, (r for r in rows if r[1] is None or copy not in r[1] or r[0] == 8)))
 
 
+def test_stored_tables_are_mixed_and_thinned_without_a_copy_of_their_rows(spark, tmp_path, monkeypatch):
+    docs = spark.createDataFrame([(i // 2, prose(i % 90, 30), "ab"[i % 2], 7, str(i)) for i in range(120)], SCHEMA)
+    docs.repartition(5).write.parquet(str(tmp_path / "docs"))
+    docs, written = spark.read.parquet(str(tmp_path / "docs")), []
+    monkeypatch.setattr(numbering, "materialize", lambda spark, df, name: written.append(name))
+    kept = near_duplicates.keep_one_of_each_group(docs, stored=True).collect()
+    assert len(kept) == 90 and len({r.text for r in kept}) == 90
+    mixed = mixing.mixed_documents(docs, stored=True).collect()
+    assert len(mixed) == 120 and max(sum(r._row == str(i) for r in mixed) for i in range(120)) <= 3
+    assert not written
+
+
 @pytest.mark.parametrize("change", [{"normalizer": None}, {"normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}}])
 def test_other_tokenizers_get_their_own_ids(change):
     import pyarrow as pa
