@@ -2,6 +2,7 @@
 weighted PLS, tuned PLS, linkage), and of the SMILES writer against the table parser."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from retort.operators.blockfit import lwpls_predict, moments_of, tuned_pls
@@ -106,3 +107,25 @@ def test_smiles_writer_round_trips_through_the_parser(spark, elements, aromatic,
     assert len(b) == len(bonds)
     assert sorted(r["bond_order"] for r in b) == sorted(orders)
     assert _degrees(len(got_atoms), [r["src"] for r in b], [r["dst"] for r in b]) == _degrees(len(elements), src, dst)
+
+
+def test_kernel_variance_of_many_features_and_blocks(spark):
+    from retort.operators import neighbors
+
+    x = np.random.default_rng(5).normal(size=(90, 12))
+    x[40:50] = x[:10]
+    cols = [f"c{i}" for i in range(12)]
+    rows = spark.createDataFrame(pd.DataFrame(x, columns=cols).assign(id=range(90)))
+    found = neighbors.kernel_variance(rows, "id", cols, neighbors.GAMMAS, block_rows=20)
+    d2 = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.testing.assert_allclose(found, [np.exp(-g * d2).var() for g in neighbors.GAMMAS], rtol=1e-9)
+
+
+def test_pairs_of_blocks_meet_once(spark, monkeypatch):
+    from retort.operators import neighbors
+
+    rows = spark.createDataFrame([(i, float(i)) for i in range(60)], "id long, c double")
+    kept = []
+    monkeypatch.setattr(neighbors, "materialize", lambda spark, df, name: kept.append(df.cache()) or kept[-1])
+    neighbors.kernel_variance(rows, "id", ["c"], [1.0], block_rows=10)
+    assert kept[0].count() <= 6 * 7 // 2
