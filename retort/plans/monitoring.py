@@ -5,8 +5,8 @@
 Normal rows of a unit are its readings inside logged 'normal' periods, or its first
 30% of ticks when it has none. Every unit gets its own standardization, kernel width
 (variance rule on its landmarks) and kernel-mean score; the model table holds only
-landmark-sized arrays per unit and is joined to the readings on the unit, in batch or
-on a stream.
+landmark-sized arrays per unit. Blocks of readings meet the model of their unit in one
+task; on a stream it is joined to them on the unit.
 """
 
 from __future__ import annotations
@@ -15,20 +15,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retort.functions.columns import all_finite, features_array, finite_or_null
+from retort.functions.columns import all_finite, finite_or_null
 from retort.operators import series
 from retort.operators.grouped_trees import tree_importances
 from retort.operators.kernels import (
     LANDMARKS,
-    dot_array,
     kernel_mean_weights,
-    kernel_values,
+    kernel_rows,
     landmark_matrix,
     pick_landmarks,
-    sq_distances,
     variance_gamma,
 )
 from retort.operators.neighbors import GAMMAS
@@ -40,18 +40,20 @@ NU = 0.003
 EARLY_SHARE = 0.3
 
 
+def _flagged(r: DataFrame, periods: DataFrame) -> DataFrame:
+    """The readings with `is_normal`."""
+    spans = periods.where(F.col("kind") == "normal").groupBy(UNIT).agg(F.collect_list(F.struct("started_at", "ended_at")).alias("_spans"))
+    ts = F.col("ts")
+    logged = F.exists("_spans", lambda s: (ts >= s["started_at"]) & (s["ended_at"].isNull() | (ts <= s["ended_at"])))
+    early = F.col("_pos") < F.lit(EARLY_SHARE) * F.col("_n")
+    rows = series.positions(r, UNIT, "tick", "_pos", size="_n").join(spans, UNIT, "left")
+    flag = F.when(F.col("_spans").isNotNull(), F.coalesce(logged, F.lit(False))).otherwise(early)
+    return rows.select(*r.columns, flag.alias("is_normal"))
+
+
 def normal_flags(r: DataFrame, periods: DataFrame) -> DataFrame:
     """reading_id, unit_id, tick, is_normal for every reading."""
-    normal = periods.where(F.col("kind") == "normal").select(F.col(UNIT).alias("_u"), "started_at", "ended_at")
-    cond = (F.col(UNIT) == F.col("_u")) & (F.col("ts") >= F.col("started_at")) & (F.col("ended_at").isNull() | (F.col("ts") <= F.col("ended_at")))
-    logged = r.select("reading_id", UNIT, "ts").join(normal, cond).select("reading_id").distinct().withColumn("_in", F.lit(True))
-    has_log = normal.select(F.col("_u").alias(UNIT)).distinct().withColumn("_has", F.lit(True))
-    pos = series.positions(r.select("reading_id", UNIT, "tick"), UNIT, "tick")
-    counts = r.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
-    early = F.col("pos") < F.lit(EARLY_SHARE) * F.col("_n")
-    out = pos.join(counts, UNIT).join(has_log, UNIT, "left").join(logged, "reading_id", "left")
-    flag = F.when(F.col("_has").isNotNull(), F.col("_in").isNotNull()).otherwise(early)
-    return out.select("reading_id", UNIT, "tick", flag.alias("is_normal"))
+    return _flagged(r.select("reading_id", UNIT, "tick", "ts"), periods).select("reading_id", UNIT, "tick", "is_normal")
 
 
 def _unit_stats(normal: DataFrame) -> DataFrame:
@@ -59,76 +61,117 @@ def _unit_stats(normal: DataFrame) -> DataFrame:
     return normal.groupBy(UNIT).agg(*aggs)
 
 
-def _z(df: DataFrame, stats: DataFrame) -> DataFrame:
-    joined = df.join(stats, UNIT, "left")
-    z = [((finite_or_null(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0))).alias(c) for c in SENSORS]
-    return joined.select(*[c for c in df.columns if c not in SENSORS], *z)
+def _scaled() -> list[Column]:
+    """Sensor values in units of their deviation on normal rows."""
+    return [(F.col(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0)) for c in SENSORS]
 
 
-def _partial_kernel_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        rows = []
-        for unit, g in pdf.groupby(UNIT):
-            K = np.vstack(g["_k"].to_numpy())
-            rows.append((int(unit), float(len(g)), K.sum(axis=0)))
-        yield pd.DataFrame(rows, columns=[UNIT, "n", "ksum"])
+def _unit_kernel(pdf: pd.DataFrame) -> pd.DataFrame:
+    L = np.vstack(pdf.sort_values("lm")["x"].to_numpy())
+    return pd.DataFrame({UNIT: [int(pdf[UNIT].iloc[0])], "gamma": [variance_gamma(L, GAMMAS)], "_lm": [L.tolist()]})
+
 
+def _beside_models(rows: DataFrame, model: DataFrame, fn, schema: str) -> DataFrame:
+    """Run fn(readings, model) on blocks of a unit's readings, each with the unit's one row of `model`.
 
-def _solve_unit(lm: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-    if len(lm) == 0 or len(sums) == 0:
+    A model is as large as thousands of readings, so it travels once per block and not once per reading.
+    """
+    rows = rows.withColumn("_blk", series.block_of("tick"))
+    # fresh column identities, so the cogroup of two branches of one plan is unambiguous
+    blocks = rows.select(F.col(UNIT).alias("_u"), F.col("_blk").alias("_b")).distinct()
+    models = blocks.join(model, F.col("_u") == F.col(UNIT)).drop(UNIT).withColumnsRenamed({"_u": UNIT, "_b": "_blk"})
+    return rows.groupBy(UNIT, "_blk").cogroup(models.groupBy(UNIT, "_blk")).applyInArrow(fn, schema)
+
+
+def _kernels(rows: pa.Table, model: pa.Table) -> Iterator[np.ndarray]:
+    """Kernel values between readings, some at a time, and the landmarks of their unit."""
+    m = model.to_pylist()[0]
+    scale = np.array([m[f"s_{c}"] or 1.0 for c in SENSORS])
+    x = np.column_stack([rows[c].to_numpy() for c in SENSORS]) - np.array([m[f"m_{c}"] for c in SENSORS])
+    return kernel_rows(x / scale, np.array(m["_lm"]), m["gamma"])
+
+
+def _kernel_sums(rows: pa.Table, model: pa.Table) -> pa.Table:
+    """Sums of the kernel values of a block, one per landmark."""
+    if not len(rows) or not len(model):
+        return pa.table({UNIT: pa.array([], pa.int64()), "n": pa.array([], pa.float64()), "ksum": pa.array([], pa.list_(pa.float64()))})
+    ksum = sum(k.sum(axis=0) for k in _kernels(rows, model))
+    return pa.table({UNIT: model[UNIT].cast(pa.int64()), "n": [float(len(rows))], "ksum": [ksum.tolist()]})
+
+
+def _kernel_scores(rows: pa.Table, model: pa.Table) -> pa.Table:
+    """Kernel-mean score of every reading; null where a sensor value is missing or the unit has no model."""
+    raw = np.full(len(rows), np.nan)
+    known = np.all([np.isfinite(rows[c].to_numpy()) for c in SENSORS], axis=0)
+    if len(model) and known.any():
+        weights = np.array(model["a"][0].as_py())
+        raw[known] = np.concatenate([(k * weights).sum(axis=1) for k in _kernels(rows.filter(pa.array(known)), model)])
+    ids = {c: rows[c].cast(pa.int64()) for c in ("reading_id", UNIT, "tick")}
+    return pa.table({**ids, "raw": pa.array(raw, from_pandas=True)})
+
+
+def _solve_unit(model: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
+    if len(model) == 0 or len(sums) == 0:
         return pd.DataFrame(columns=[UNIT, "a"])
-    L = np.vstack(lm.sort_values("lm")["x"].to_numpy())
-    gamma = float(lm["gamma"].iloc[0])
+    L = np.vstack(model["_lm"].iloc[0])
     mean_k = np.sum(np.vstack(sums["ksum"].to_numpy()), axis=0) / sums["n"].sum()
-    a = kernel_mean_weights(landmark_matrix(L, gamma), mean_k)
-    return pd.DataFrame({UNIT: [int(lm[UNIT].iloc[0])], "a": [a.tolist()]})
-
-
-def _unit_gamma(pdf: pd.DataFrame) -> pd.DataFrame:
-    L = np.vstack(pdf.sort_values("lm")["x"].to_numpy())
-    return pd.DataFrame({UNIT: [int(pdf[UNIT].iloc[0])], "gamma": [variance_gamma(L, GAMMAS)]})
+    a = kernel_mean_weights(landmark_matrix(L, float(model["gamma"].iloc[0])), mean_k)
+    return pd.DataFrame({UNIT: [int(model[UNIT].iloc[0])], "a": [a.tolist()]})
 
 
 def fit_fault_models(r: DataFrame, periods: DataFrame, nu: float = NU) -> DataFrame:
     """One row per unit: standardization, landmarks, kernel width, weights and offset."""
-    flags = normal_flags(r, periods)
-    normal = r.join(flags.where("is_normal").select("reading_id"), "reading_id", "left_semi")
+    spark = r.sparkSession
+    values = [F.col(c).cast("double").alias(c) for c in SENSORS]
+    normal = materialize(spark, _flagged(r, periods).where("is_normal").select("reading_id", UNIT, "tick", *values), "normal-readings")
     stats = _unit_stats(normal)
-    nz = _z(normal.select("reading_id", UNIT, *SENSORS), stats).where(all_finite(SENSORS)).select("reading_id", UNIT, features_array(SENSORS).alias("_x"))
-    lm = pick_landmarks(nz, "reading_id", "_x", LANDMARKS, keys=[UNIT])
-    gam = lm.groupBy(UNIT).applyInPandas(_unit_gamma, f"{UNIT} long, gamma double")
-    lm = lm.join(gam, UNIT)
-    arrays = lm.groupBy(UNIT).agg(F.first("gamma").alias("gamma"), F.sort_array(F.collect_list(F.struct("lm", "x"))).alias("_l")).select(UNIT, "gamma", F.transform("_l", lambda s: s["x"]).alias("_lm"))
-    kn = nz.join(arrays, UNIT).select(UNIT, kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma")).alias("_k"))
-    sums = kn.mapInPandas(_partial_kernel_sums, f"{UNIT} long, n double, ksum array<double>")
-    weights = lm.groupBy(UNIT).cogroup(sums.groupBy(UNIT)).applyInPandas(_solve_unit, f"{UNIT} long, a array<double>")
-    model = stats.join(arrays, UNIT).join(weights, UNIT)
-    raw = _raw_scores(nz.select("reading_id", UNIT, "_x"), model)
-    offsets = raw.groupBy(UNIT).agg(F.percentile_approx("raw", F.lit(float(nu)), F.lit(100000)).alias("rho"))
+    complete = normal.where(all_finite(SENSORS))
+    lm = pick_landmarks(complete.join(stats, UNIT).select("reading_id", UNIT, F.array(*_scaled()).alias("_x")), "reading_id", "_x", LANDMARKS, keys=[UNIT])
+    kernels = lm.groupBy(UNIT).applyInPandas(_unit_kernel, f"{UNIT} long, gamma double, _lm array<array<double>>")
+    model = materialize(spark, stats.join(kernels, UNIT), "fault-kernels")
+    sums = _beside_models(complete, model, _kernel_sums, f"{UNIT} long, n double, ksum array<double>")
+    weights = model.groupBy(UNIT).cogroup(sums.groupBy(UNIT)).applyInPandas(_solve_unit, f"{UNIT} long, a array<double>")
+    model = materialize(spark, model.join(weights, UNIT), "fault-weights")
+    offsets = _raw_scores(complete, model).groupBy(UNIT).agg(F.percentile_approx("raw", F.lit(float(nu)), F.lit(100000)).alias("rho"))
     return model.join(offsets, UNIT)
 
 
-def _raw_scores(zx: DataFrame, model: DataFrame) -> DataFrame:
-    m = model.select(UNIT, "gamma", "_lm", "a")
-    j = zx.join(m, UNIT, "left")
-    k = kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma"))
-    return j.select(*[c for c in zx.columns if c != "_x"], F.when(F.col("_x").isNotNull(), dot_array(k, F.col("a"))).alias("raw"))
+SCORES = f"reading_id long, {UNIT} long, tick long, raw double"
+
+
+def _raw_scores(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """reading_id, unit_id, tick, raw: the kernel-mean score before the unit's offset."""
+    values = [F.col(c).cast("double").alias(c) for c in SENSORS]
+    rows = rows.select("reading_id", UNIT, "tick", *values)
+    if rows.isStreaming:  # a stream cannot be grouped beside its models
+        return rows.join(model, UNIT, "left").mapInArrow(_joined_scores, SCORES)
+    return _beside_models(rows, model, _kernel_scores, SCORES)
+
+
+def _joined_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The scores of readings that carry their unit's model."""
+    for batch in batches:
+        joined = pa.Table.from_batches([batch])
+        rows = joined.select(["reading_id", UNIT, "tick", *SENSORS])
+        for unit in joined[UNIT].unique():
+            same = pc.is_in(joined[UNIT], value_set=pa.array([unit.as_py()], joined[UNIT].type))
+            model = joined.slice(pc.index(same, True).as_py(), 1).filter(pc.is_valid(pc.field("gamma")))
+            yield from _kernel_scores(rows.filter(same), model).to_batches()
 
 
 def score_readings(r: DataFrame, model: DataFrame) -> DataFrame:
     """reading_id, unit_id, tick, score, alarm; score is null when a sensor value is missing."""
-    joined = r.select("reading_id", UNIT, "tick", *SENSORS).join(model, UNIT, "left")
-    scaled = F.array(*[(F.col(c) - F.col(f"m_{c}")) / F.when(F.col(f"s_{c}") > 0, F.col(f"s_{c}")).otherwise(F.lit(1.0)) for c in SENSORS])
-    known = all_finite(SENSORS) & F.col("gamma").isNotNull()
-    x = joined.select("reading_id", UNIT, "tick", "gamma", "_lm", "a", "rho", F.when(known, scaled).alias("_x"))
-    raw = dot_array(kernel_values(sq_distances(F.col("_x"), F.col("_lm")), F.col("gamma")), F.col("a"))
-    out = x.withColumn("score", F.when(F.col("_x").isNotNull(), raw) - F.col("rho"))
+    out = _raw_scores(r, model).join(model.select(UNIT, "rho"), UNIT, "left").withColumn("score", F.col("raw") - F.col("rho"))
     return out.select("reading_id", UNIT, "tick", "score", (F.col("score") < 0).alias("alarm"))
 
 
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return materialize(spark, readings(spark, folder, [UNIT, "tick", "ts", *SENSORS]), "readings")
+
+
 def fault_detect(spark: SparkSession, folder: str, nu: float = NU) -> DataFrame:
     """Alarms from per-unit one-class models of normal operation, for every reading."""
-    r = materialize(spark, readings(spark, folder), "readings")
+    r = _readings(spark, folder)
     return score_readings(r, materialize(spark, fit_fault_models(r, fault_periods(spark, folder), nu), "fault-models"))
 
 
@@ -161,7 +204,7 @@ def fault_diagnose(spark: SparkSession, folder: str, method: str = "tree") -> Da
 
     `method` is 'tree' or 'forest' (50 trees). The trees of all faults grow together.
     """
-    r = materialize(spark, readings(spark, folder), "readings")
+    r = _readings(spark, folder)
     periods = fault_periods(spark, folder)
     faults = _logged(periods)
     during = materialize(spark, _during(r, faults), "fault-readings")
@@ -177,7 +220,7 @@ def fault_report(spark: SparkSession, folder: str, out_dir: str | None = None) -
     (a new folder if it isn't given). A fault without alarms has no delay and no sensor.
     """
     out = out_dir or scratch_path(spark, "fault-report")
-    r = materialize(spark, readings(spark, folder), "readings")
+    r = _readings(spark, folder)
     periods = fault_periods(spark, folder)
     score_readings(r, materialize(spark, fit_fault_models(r, periods), "fault-models")).write.parquet(f"{out}/alarms")
     alarms = spark.read.parquet(f"{out}/alarms").select("reading_id", "alarm")
@@ -186,7 +229,7 @@ def fault_report(spark: SparkSession, folder: str, out_dir: str | None = None) -
     during = materialize(spark, _during(r, faults).join(alarms, "reading_id"), "fault-readings")
     first = F.min(F.when(F.col("alarm"), F.col("ts")))
     counts = during.groupBy("log_id").agg(F.count("*").alias("n_readings"), F.count_if("alarm").alias("n_alarms"), first.alias("first_alarm_at"))
-    normal = r.join(normal_flags(r, periods).where("is_normal"), "reading_id", "left_semi")
+    normal = _flagged(r, periods).where("is_normal")
     noticed = faults.join(counts.where("n_alarms > 0"), "log_id", "left_semi")
     top = _separating(during.where("alarm"), normal, noticed, 1).where("rank = 1").select("log_id", F.col("sensor").alias("top_sensor"))
     delay = F.unix_micros(F.col("first_alarm_at").cast("timestamp")) - F.unix_micros(F.col("started_at").cast("timestamp"))
