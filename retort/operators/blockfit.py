@@ -9,6 +9,8 @@ cross-validation of `tuning`, so batch and per-group fits agree.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 from retort.operators.linear import fit_linear
@@ -16,10 +18,11 @@ from retort.operators.moments import Moments
 from retort.operators.tuning import choose_least_best, cv_press, pooled_r2
 
 
-def moments_of(X: np.ndarray, y: np.ndarray) -> Moments:
-    """Moments of the columns [X, y], shifted by their means."""
+def moments_of(X: np.ndarray, y: np.ndarray, shift: np.ndarray | None = None) -> Moments:
+    """Moments of the columns [X, y], shifted by their means or, to be added up, by a common `shift`."""
     data = np.column_stack([X, y]).astype(np.float64)
-    shift = data.mean(axis=0) if len(data) else np.zeros(data.shape[1])
+    if shift is None:
+        shift = data.mean(axis=0) if len(data) else np.zeros(data.shape[1])
     d = data - shift
     return Moments(float(len(data)), d.sum(axis=0), d.T @ d, shift)
 
@@ -47,7 +50,7 @@ def tuned_pls(X: np.ndarray, y: np.ndarray, max_k: int = 10, n_folds: int = 5):
     total = moments_of(Xk, y)
     if n >= 2 * n_folds and kmax > 1:
         fold = (np.arange(n) * n_folds) // n
-        folds = {(f,): moments_of(Xk[fold == f], y[fold == f]) for f in range(n_folds)}
+        folds = {(f,): moments_of(Xk[fold == f], y[fold == f], total.shift) for f in range(n_folds)}
         press, _ = cv_press(folds, "pls", names, kmax)
         k = choose_least_best(pooled_r2(folds, press)) + 1
     else:
@@ -58,6 +61,84 @@ def tuned_pls(X: np.ndarray, y: np.ndarray, max_k: int = 10, n_folds: int = 5):
     return float(model.intercepts[k - 1]), b, k
 
 
+def _pls_many(X: np.ndarray, y: np.ndarray, max_k: int) -> tuple[np.ndarray, np.ndarray]:
+    """PLS of many sets of rows at once: intercepts (sets, k) and slopes (sets, k, columns) in raw units.
+
+    X is (sets, rows, columns), y (sets, rows). It equals `linalg.pls1` on the moments of the rows, but
+    works on products between rows, of which a set has fewer than columns: weights are combinations of rows.
+    """
+    n = X.shape[1]
+    mean_x, mean_y = X.mean(axis=1), y.mean(axis=1, keepdims=True)
+    Z, t = X - mean_x[:, None], y - mean_y
+    std_x, std_y = np.sqrt(np.einsum("srp,srp->sp", Z, Z) / (n - 1)), np.sqrt((t * t).sum(axis=1, keepdims=True) / (n - 1))
+    # a column that is constant in a fold has only rounding left
+    varies = std_x > 1e-12 * np.abs(mean_x)
+    dx, dy = np.where(varies, std_x, np.inf), np.where(std_y > 0, std_y, 1.0)
+    Z /= dx[:, None]
+    t = t / dy
+    G = np.matmul(Z, Z.transpose(0, 2, 1))
+    times = lambda v: np.matmul(G, v[..., None])[..., 0]
+    trace = np.maximum(np.trace(G, axis1=1, axis2=2), 1.0)
+    scale = np.maximum(np.abs(np.matmul(t[:, None], Z)[:, 0]).max(axis=1), 1.0)
+    T, dual = np.zeros((len(X), max_k, n)), np.zeros((len(X), max_k, n))
+    D, b, going, rest = np.zeros_like(T), np.zeros_like(t), np.ones(len(X), dtype=bool), t
+    for a in range(max_k):
+        score = times(rest)
+        norm = np.sqrt(np.maximum((rest * score).sum(axis=1), 0.0))  # of Z' rest
+        going &= norm > 1e-12 * scale
+        safe = np.where(going, norm, 1.0)[:, None]
+        direction, score = rest / safe, score / safe
+        if a:  # scores are orthogonal; twice, as rounding adds up
+            for _ in range(2):
+                part = np.matmul(T[:, :a], score[..., None]).transpose(0, 2, 1)
+                score = score - np.matmul(part, T[:, :a])[:, 0]
+                direction = direction - np.matmul(part, D[:, :a])[:, 0]
+        tt = (score * score).sum(axis=1)
+        going &= tt > 1e-14 * trace
+        length = np.where(going, np.sqrt(tt), 1.0)[:, None]
+        T[:, a], D[:, a] = score / length * going[:, None], direction / length * going[:, None]
+        q = (T[:, a] * rest).sum(axis=1, keepdims=True)
+        rest = rest - T[:, a] * q
+        b = b + D[:, a] * q
+        dual[:, a] = b
+    slopes = np.matmul(dual, Z) * (dy / dx)[:, None]
+    return mean_y - np.matmul(slopes, mean_x[..., None])[..., 0], slopes
+
+
+def tuned_pls_many(X: np.ndarray, y: np.ndarray, sets: Sequence[np.ndarray], max_k: int = 10, n_folds: int = 5, at_once: int = 32) -> list:
+    """`tuned_pls` on each of many sets of rows (positions in X and y), fitted side by side."""
+    out: list = [None] * len(sets)
+    alike: dict[tuple, list] = {}
+    for i, rows in enumerate(sets):
+        keep = varying_columns(X[rows]) if len(rows) >= 3 else ()
+        if len(keep) and np.ptp(y[rows]) > 0:
+            alike.setdefault((len(rows), tuple(keep)), []).append(i)
+    for (n, keep), members in alike.items():
+        kmax = max(1, min(max_k, len(keep), n - 2))
+        folds = (np.arange(n) * n_folds) // n if n >= 2 * n_folds and kmax > 1 else None
+        for start in range(0, len(members), at_once):
+            part = members[start : start + at_once]
+            rows = np.stack([sets[i] for i in part])
+            Xs, ys = X[rows][..., list(keep)], y[rows]
+            Xs = Xs - Xs.mean(axis=1, keepdims=True)  # large values lose digits
+            best = np.zeros(len(part), dtype=int)
+            if folds is not None:
+                press = np.zeros((len(part), kmax))
+                for f in range(n_folds):
+                    held = folds == f
+                    b0, b = _pls_many(Xs[:, ~held], ys[:, ~held], kmax)
+                    off = np.matmul(b, Xs[:, held].transpose(0, 2, 1)) + b0[..., None] - ys[:, None, held]
+                    press += (off * off).sum(axis=2)
+                total = ((ys - ys.mean(axis=1, keepdims=True)) ** 2).sum(axis=1)
+                best = np.array([choose_least_best(1 - e / t) for e, t in zip(press, total)])
+            _, b = _pls_many(Xs, ys, kmax)
+            for j, i in enumerate(part):
+                slopes = np.zeros(X.shape[1])
+                slopes[list(keep)] = b[j, best[j]]
+                out[i] = (float(ys[j].mean() - X[rows[j]].mean(axis=0) @ slopes), slopes, int(best[j]) + 1)
+    return out
+
+
 def standardize_on(H: np.ndarray, *others: np.ndarray):
     """Scale H and the other arrays by H's column means and sample deviations (0 -> 1)."""
     mean = H.mean(axis=0)

@@ -20,10 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retort.functions.columns import all_finite, features_array, finite_or_null
+from retort.functions.columns import finite_or_null
 from retort.operators import series
-from retort.operators.blockfit import lwpls_predict, nearest, standardize_on, tuned_pls
+from retort.operators.blockfit import lwpls_predict, nearest, standardize_on, tuned_pls_many
 from retort.plans.plant import UNIT, readings
+from retort.session import materialize
 from retort.sources.tables import SENSORS
 
 DELAY = 5
@@ -41,39 +42,51 @@ LW_MAX_K = 2
 LW_DEFAULT_LAM = 2.0**2
 
 
+def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    return readings(spark, folder, [UNIT, "tick", "y", *SENSORS])
+
+
 def adaptive_frame(df: DataFrame, delay: int = DELAY, max_lag: int = MAX_LAG, step: int = LAG_STEP, n_test: int | None = N_TEST):
-    """Deduplicated readings with position, lagged features, measured flag, the index of
-    each measured row among its unit's measured rows, the release version and the split."""
-    pos = series.positions(df, UNIT, "tick")
-    flagged = series.measured_flag(pos, UNIT, "pos", "y", True)
+    """Deduplicated readings with position, lagged features (each a column, and all in _x), measured flag,
+    the index of each measured row among its unit's measured rows, the release version and the split.
+
+    Without `n_test`, every tick is scored (a stream does not know a unit's last ticks in advance).
+    """
+    sensors = F.array(*[finite_or_null(c).cast("double") for c in SENSORS]).alias("_s")
+    rows = series.positions(df.select("reading_id", UNIT, "tick", "y", sensors), UNIT, "tick", size="_n")
+    flagged = series.measured_flag(rows, UNIT, "pos", "y", True)
     counted = series.running_count(flagged, UNIT, "pos", "measured", "_cum")
-    counted = counted.withColumn("m_index", F.when(F.col("measured"), F.col("_cum") - 1)).drop("_cum")
-    versioned = series.versions(counted, UNIT, "pos", "measured", delay)
     lags = list(range(step, max_lag + 1, step)) if max_lag > 0 and step > 0 else []
-    lagged = series.lag_columns(versioned, UNIT, "pos", SENSORS, lags)
-    feats = SENSORS + [f"{c}_lag_{L}" for c in SENSORS for L in lags]
-    if n_test is None:
-        # every tick is scored (a stream does not know a unit's last ticks in advance)
-        out = lagged.withColumn("split", F.lit("test"))
-    else:
-        counts = df.groupBy(UNIT).agg(F.count(F.lit(1)).alias("_n"))
-        out = lagged.join(counts, UNIT).withColumn("split", F.when(F.col("pos") >= F.col("_n") - n_test, "test").otherwise("train")).drop("_n")
-    clean = [finite_or_null(c).alias(c) if c in feats or c == "y" else F.col(c) for c in out.columns]
-    return out.select(*clean), feats
-
-
-def _test_and_history(frame: DataFrame, feats: list[str], reach: int, block: int = TEST_BLOCK):
+    lagged = series.lag_columns(counted, UNIT, "pos", ["_s", "_cum"], sorted({*lags, delay + 1}))
+    split = F.lit("test") if n_test is None else F.when(F.col("pos") >= F.col("_n") - n_test, "test").otherwise("train")
+    feats = {c: F.get("_s", F.lit(i)) for i, c in enumerate(SENSORS)}
+    feats |= {f"{c}_lag_{L}": F.get(f"_s_lag_{L}", F.lit(i)) for i, c in enumerate(SENSORS) for L in lags}
+    out = lagged.select(
+        "reading_id", UNIT, "tick", "pos", "measured", split.alias("split"), finite_or_null("y").alias("y"),
+        F.when(F.col("measured"), F.col("_cum") - 1).alias("m_index"), F.coalesce(f"_cum_lag_{delay + 1}", F.lit(0)).alias("version"),
+        F.concat("_s", *[f"_s_lag_{L}" for L in lags]).alias("_x"), *[x.alias(c) for c, x in feats.items()],
+    )
+    return out, list(feats)
+
+
+def _used_rows(df: DataFrame, delay: int, n_test: int | None = N_TEST) -> DataFrame:
+    """The readings that are scored or measured, with their features, written once; others serve only through lags."""
+    frame, feats = adaptive_frame(df, delay, n_test=n_test)
+    complete = F.coalesce(F.forall("_x", lambda v: v.isNotNull()), F.lit(False)).alias("_complete")
+    return materialize(df.sparkSession, frame.where("split = 'test' OR measured").drop(*feats).select("*", complete), "adaptive-rows")
+
+
+def _test_and_history(frame: DataFrame, reach: int, block: int = TEST_BLOCK):
     """Test rows keyed by (unit, block) and the labelled history rows each block can see."""
-    x = features_array(feats).alias("_x")
     test = frame.where(F.col("split") == "test").select(
-        "reading_id", UNIT, "tick", "pos", "version", all_finite(feats).alias("_complete"), x,
+        "reading_id", UNIT, "tick", "pos", "version", "_complete", "_x",
         F.floor(F.col("pos") / F.lit(block)).cast("long").alias("_blk"),
     )
     ranges = test.groupBy(F.col(UNIT).alias("_ru"), F.col("_blk").alias("_rb")).agg(F.min("version").alias("_vmin"), F.max("version").alias("_vmax"))
-    hist = frame.where(F.col("measured") & F.col("y").isNotNull() & all_finite(feats)).select(UNIT, "m_index", F.col("tick").alias("_ht"), "y", x)
+    hist = frame.where("measured AND y IS NOT NULL AND _complete").select(UNIT, "m_index", F.col("tick").alias("_ht"), "y", "_x")
     cond = (F.col(UNIT) == F.col("_ru")) & (F.col("m_index") >= F.col("_vmin") - F.lit(reach)) & (F.col("m_index") < F.col("_vmax"))
     # fresh column identities, so the cogroup of two branches of one plan is unambiguous
-    hist_b = hist.join(ranges, cond).select(F.col("_ru").alias(UNIT), F.col("_rb").alias("_blk"), "m_index", F.col("_ht").alias("tick"), "y", "_x")
+    hist_b = hist.join(ranges, cond).select(F.col("_ru").alias(UNIT), F.col("_rb").alias("_blk"), "m_index", F.col("_ht").alias("tick"), "y", F.col("_x").alias("_x"))
     return test, hist_b
 
 
@@ -95,12 +108,10 @@ def _moving_window(window: int, max_k: int):
         if len(test) == 0:
             return pd.DataFrame(columns=["reading_id", UNIT, "tick", "pos", "predicted"])
         X, y, idx, _ = _arrays(hist)
-        models: dict[int, object] = {}
+        versions = np.unique(test["version"])
+        models = dict(zip(versions, tuned_pls_many(X, y, [np.flatnonzero((idx >= v - window) & (idx < v)) for v in versions], max_k)))
         preds = []
         for v, ok, xq in zip(test["version"].to_numpy(), test["_complete"].to_numpy(), test["_x"].to_numpy()):
-            if v not in models:
-                sel = (idx >= v - window) & (idx < v)
-                models[v] = tuned_pls(X[sel], y[sel], max_k) if sel.any() else None
             m = models[v]
             preds.append(None if (m is None or not ok) else m[0] + float(np.asarray(xq, dtype=np.float64) @ m[1]))
         return _emit(test, preds)
@@ -113,19 +124,17 @@ def _just_in_time(history: int, k: int, max_k: int):
         if len(test) == 0:
             return pd.DataFrame(columns=["reading_id", UNIT, "tick", "pos", "predicted"])
         X, y, idx, ticks = _arrays(hist)
-        preds = []
-        for v, ok, xq in zip(test["version"].to_numpy(), test["_complete"].to_numpy(), test["_x"].to_numpy()):
-            sel = (idx >= v - history) & (idx < v)
-            if not ok or not sel.any():
-                preds.append(None)
-                continue
-            xq = np.asarray(xq, dtype=np.float64)
-            H, yh, th = X[sel], y[sel], ticks[sel]
-            Zh, zq = standardize_on(H, xq[None, :])
-            nn = nearest(Zh, th, zq[0], k)
-            m = tuned_pls(H[nn], yh[nn], max_k)
-            preds.append(None if m is None else m[0] + float(xq @ m[1]))
-        return _emit(test, preds)
+        near = [np.zeros(0, dtype=int)] * len(test)
+        complete = test["_complete"].to_numpy()
+        for v in np.unique(test["version"]):
+            seen = np.flatnonzero((idx >= v - history) & (idx < v))
+            asking = np.flatnonzero((test["version"].to_numpy() == v) & complete)
+            if len(seen) and len(asking):
+                Zh, Zq = standardize_on(X[seen], np.vstack(test["_x"].iloc[asking].to_numpy()))
+                for i, zq in zip(asking, Zq):
+                    near[i] = seen[nearest(Zh, ticks[seen], zq, k)]
+        models = tuned_pls_many(X, y, near, max_k)
+        return _emit(test, [None if m is None else m[0] + float(np.asarray(xq, dtype=np.float64) @ m[1]) for m, xq in zip(models, test["_x"])])
 
     return run
 
@@ -155,6 +164,7 @@ def _cogroup(test: DataFrame, hist_b: DataFrame, fn) -> DataFrame:
 
 
 def _filled(preds: DataFrame, method: str | None) -> DataFrame:
+    preds = materialize(preds.sparkSession, preds, "predictions")  # filling reads them twice
     filled = series.fill_forward(preds, UNIT, "pos", "predicted", 0.0)
     cols = ["reading_id", UNIT, "tick"] + ([F.lit(method).alias("method")] if method else []) + ["predicted"]
     return filled.select(*cols)
@@ -162,8 +172,8 @@ def _filled(preds: DataFrame, method: str | None) -> DataFrame:
 
 def moving_window_raw(df: DataFrame, window: int = WINDOW, max_k: int = 10, delay: int = DELAY, n_test: int | None = N_TEST) -> DataFrame:
     """Unfilled predictions (reading_id, unit_id, tick, pos, predicted) of the scored ticks."""
-    frame, feats = adaptive_frame(df, delay, n_test=n_test)
-    test, hist_b = _test_and_history(frame, feats, window)
+    frame = _used_rows(df, delay, n_test)
+    test, hist_b = _test_and_history(frame, window)
     return _cogroup(test, hist_b, _moving_window(window, max_k))
 
 
@@ -173,13 +183,13 @@ def moving_window_predictions(df: DataFrame, window: int = WINDOW, max_k: int =
 
 def moving_window_sensor(spark: SparkSession, folder: str, window: int = WINDOW) -> DataFrame:
     """PLS refitted on the newest `window` released labelled rows at every test tick, size retuned."""
-    return moving_window_predictions(readings(spark, folder), window)
+    return moving_window_predictions(_readings(spark, folder), window)
 
 
 def just_in_time_raw(df: DataFrame, k: int = NEIGHBOURS, history: int = HISTORY, max_k: int = 10, delay: int = DELAY, n_test: int | None = N_TEST) -> DataFrame:
     """Unfilled predictions (reading_id, unit_id, tick, pos, predicted) of the scored ticks."""
-    frame, feats = adaptive_frame(df, delay, n_test=n_test)
-    test, hist_b = _test_and_history(frame, feats, history)
+    frame = _used_rows(df, delay, n_test)
+    test, hist_b = _test_and_history(frame, history)
     return _cogroup(test, hist_b, _just_in_time(history, k, max_k))
 
 
@@ -189,7 +199,7 @@ def just_in_time_predictions(df: DataFrame, k: int = NEIGHBOURS, history: int =
 
 def just_in_time_sensor(spark: SparkSession, folder: str, k: int = NEIGHBOURS, history: int = HISTORY) -> DataFrame:
     """PLS fitted per test tick on its k nearest rows of the released history."""
-    return just_in_time_predictions(readings(spark, folder), k, history)
+    return just_in_time_predictions(_readings(spark, folder), k, history)
 
 
 def _tune_unit(max_k: int, lams: list[float], n_folds: int = 5):
@@ -221,11 +231,10 @@ def _tune_unit(max_k: int, lams: list[float], n_folds: int = 5):
 
 
 def locally_weighted_predictions(df: DataFrame, history: int = HISTORY, delay: int = DELAY) -> DataFrame:
-    frame, feats = adaptive_frame(df, delay)
-    train = frame.where((F.col("split") == "train") & F.col("measured") & F.col("y").isNotNull() & all_finite(feats))
-    train = train.select(UNIT, "m_index", "y", features_array(feats).alias("_x"))
+    frame = _used_rows(df, delay)
+    train = frame.where("split = 'train' AND measured AND y IS NOT NULL AND _complete").select(UNIT, "m_index", "y", "_x")
     params = train.groupBy(UNIT).applyInPandas(_tune_unit(LW_MAX_K, LAMBDAS), f"{UNIT} long, _k int, _lam double")
-    test, hist_b = _test_and_history(frame, feats, history)
+    test, hist_b = _test_and_history(frame, history)
     units = frame.select(UNIT).distinct()
     params = units.join(params, UNIT, "left").select(UNIT, F.coalesce("_k", F.lit(LW_MAX_K)).alias("_k"), F.coalesce("_lam", F.lit(LW_DEFAULT_LAM)).alias("_lam"))
     test = test.join(params, UNIT, "left")
@@ -234,4 +243,4 @@ def locally_weighted_predictions(df: DataFrame, history: int = HISTORY, delay: i
 
 def locally_weighted_sensor(spark: SparkSession, folder: str, history: int = HISTORY) -> DataFrame:
     """Locally weighted PLS per test tick on the released history, parameters tuned per unit."""
-    return locally_weighted_predictions(readings(spark, folder), history)
+    return locally_weighted_predictions(_readings(spark, folder), history)
